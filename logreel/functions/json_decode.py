@@ -21,6 +21,7 @@ rejected with the first reason that applies: ``malformed``, then
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -113,6 +114,10 @@ def _typed(value: Column, name: str, kind: str, text: Column) -> tuple[Column, C
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+def _any(flags: list[Column]) -> Column:
+    return functools.reduce(lambda a, b: a | b, flags, F.lit(False))
+
+
 def _missing_keys(value: Column, names: list[str]) -> Column:
     keys = F.json_object_keys(value)
     return F.size(F.array_except(F.array(*[F.lit(n) for n in names]), keys)) > 0
@@ -140,10 +145,10 @@ def decode_events(log: DataFrame, layout: EventLayout, keep: list[str] | None =
         typed.append(v.cast(_SQL_TYPES[kind]).alias(name))
         bad.append(b)
     malformed = src.isNull() | ~src.rlike(_OBJECT_SHAPE) | F.col(f"_j.{_CORRUPT}").isNotNull()
-    any_bad = F.greatest(*[F.coalesce(b, F.lit(False)) for b in bad]) if bad else F.lit(False)
+    any_bad = _any([F.coalesce(b, F.lit(False)) for b in bad])
     reason = F.when(malformed, F.lit(MALFORMED))
     if layout.require_all_keys:
-        some_null = F.greatest(*[F.col(f"_j.{n}").isNull() for n in layout.names])
+        some_null = _any([F.col(f"_j.{n}").isNull() for n in layout.names])
         reason = reason.when(some_null & _missing_keys(src, layout.names), F.lit(MISSING_FIELD))
     reason = reason.when(any_bad, F.lit(BAD_VALUE))
     return parsed.select(*keep, *typed, reason.alias(REASON))
