@@ -38,7 +38,6 @@ BAD_VALUE = "bad value"
 REASON = "reject_reason"
 
 _CORRUPT = "_corrupt_record"
-_OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 _CONTAINER_TEXT = r"^[\[{]"
@@ -83,23 +82,34 @@ STRICT_ISO_EVENTS = EventLayout(
 )
 
 
-def _json_kind(value: Column, name: str) -> Column:
-    """The JSON type name of one top-level field, e.g. ``STRING`` or ``OBJECT<...>``."""
-    return F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), f"$.{name}", "variant"))
+def _json_kind(parsed: Column, name: str) -> Column:
+    """The JSON type name of one top-level field of a parsed variant, e.g. ``STRING``."""
+    return F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
 
 
-def _is_container(value: Column, name: str, text: Column) -> Column:
-    """Whether the field held an object or array (checked only when text could be one)."""
-    kind = _json_kind(value, name)
+def _is_container(parsed: Column, name: str, text: Column) -> Column:
+    """Whether the field held an object or array.
+
+    ``parsed`` is the payload as a variant, computed only for rows where
+    some text field could be a container; for all other rows it is NULL
+    and the answer is FALSE.
+    """
+    kind = _json_kind(parsed, name)
     return F.when(
-        text.rlike(_CONTAINER_TEXT), kind.startswith("OBJECT") | kind.startswith("ARRAY")
+        parsed.isNotNull() & text.rlike(_CONTAINER_TEXT), kind.startswith("OBJECT") | kind.startswith("ARRAY")
     ).otherwise(F.lit(False))
 
 
-def _typed(value: Column, name: str, kind: str, text: Column) -> tuple[Column, Column]:
+def _is_object(value: Column) -> Column:
+    """Text that is one JSON object, judged by its first and last non-blank characters."""
+    body = F.btrim(value, F.lit(" \t\n\r"))
+    return body.startswith("{") & body.endswith("}")
+
+
+def _typed(parsed: Column, name: str, kind: str, text: Column) -> tuple[Column, Column]:
     """``(typed value, bad flag)`` for one field given its decoded text."""
     if kind == "text":
-        return text, text.isNotNull() & _is_container(value, name, text)
+        return text, text.isNotNull() & _is_container(parsed, name, text)
     if kind in ("int", "bigint"):
         cast = F.when(text.rlike(_INTEGER_TEXT), text.try_cast(_SQL_TYPES[kind]))
         return cast, text.isNotNull() & cast.isNull()
@@ -138,13 +148,18 @@ def decode_events(log: DataFrame, layout: EventLayout, keep: list[str] | None =
     parsed = log.select(
         *carried, F.from_json(F.col("value"), raw, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}).alias("_j")
     )
+    # Objects and arrays in text fields are rare: parse those payloads again as
+    # variants (once per row, in its own projection) to learn the JSON types.
+    texts = [n for n, k in layout.fields if k == "text"]
+    suspicious = _any([F.col(f"_j.{n}").rlike(_CONTAINER_TEXT) for n in texts])
+    parsed = parsed.select("*", F.when(suspicious, F.try_parse_json(F.col("value"))).alias("_v"))
     src = F.col("value")
     typed, bad = [], []
     for name, kind in layout.fields:
-        v, b = _typed(src, name, kind, F.col(f"_j.{name}"))
+        v, b = _typed(F.col("_v"), name, kind, F.col(f"_j.{name}"))
         typed.append(v.cast(_SQL_TYPES[kind]).alias(name))
         bad.append(b)
-    malformed = src.isNull() | ~src.rlike(_OBJECT_SHAPE) | F.col(f"_j.{_CORRUPT}").isNotNull()
+    malformed = src.isNull() | ~_is_object(src) | F.col(f"_j.{_CORRUPT}").isNotNull()
     any_bad = _any([F.coalesce(b, F.lit(False)) for b in bad])
     reason = F.when(malformed, F.lit(MALFORMED))
     if layout.require_all_keys:
@@ -176,10 +191,12 @@ def app_time_text(log: DataFrame) -> DataFrame:
     parsed = log.select(
         *log.columns, F.from_json(value, raw, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}).alias("_j")
     )
-    ok = value.isNotNull() & value.rlike(_OBJECT_SHAPE) & F.col(f"_j.{_CORRUPT}").isNull()
+    ok = value.isNotNull() & _is_object(value) & F.col(f"_j.{_CORRUPT}").isNull()
     text = F.col("_j.app_time")
     # Text that does not start like a number, boolean or container came from a JSON string.
     maybe_literal = text.rlike(r"^(-|[0-9]|true$|false$|[\[{])")
-    is_string = F.when(maybe_literal, _json_kind(value, "app_time") == F.lit("STRING")).otherwise(F.lit(True))
+    is_string = F.when(maybe_literal, _json_kind(F.try_parse_json(value), "app_time") == F.lit("STRING")).otherwise(
+        F.lit(True)
+    )
     out = parsed.select(*log.columns, ok.alias("_ok"), F.when(is_string, text).alias("app_time_text"))
     return keep_where(out, F.col("_ok")).drop("_ok")

@@ -34,18 +34,15 @@ def assign_windows(
     """
     order = order or ["offset", "partition"]
     buckets = buckets or offset_buckets(bucket_width)
-    numbered = number_rows(records, order, buckets, name="_k")
-    out = numbered.select(
+    numbered = number_rows(records, order, buckets, name="_k", total="_total")
+    if not emit_partial:
+        # Rows below the last multiple of n fill complete windows.
+        numbered = numbered.where(F.col("_k") < F.floor(F.col("_total") / F.lit(n)) * F.lit(n))
+    return numbered.select(
         *records.columns,
         F.floor(F.col("_k") / F.lit(n)).cast("bigint").alias("window_id"),
         F.pmod(F.col("_k"), F.lit(n)).cast("int").alias("ordinal"),
-        F.col("_k"),
     )
-    if not emit_partial:
-        # Rows below the last multiple of n fill complete windows; one scalar subquery.
-        limit = records.select((F.floor(F.count(F.lit(1)) / F.lit(n)) * F.lit(n)).cast("bigint")).scalar()
-        out = out.where(F.col("_k") < limit)
-    return out.drop("_k")
 
 
 def window_batches(windowed: DataFrame) -> DataFrame:

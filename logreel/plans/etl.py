@@ -28,20 +28,20 @@ from logreel.functions.json_decode import (
 )
 from logreel.functions.time import register_ms_to_time
 from logreel.schemas import RECORD_KEY, SINK_SCHEMA
-from logreel.sources.archive import distinct_records
+from logreel.sources.archive import distinct_records, spread_small_scan
 
 LAYOUTS = {"epoch": EPOCH_EVENTS, "iso": ISO_DECLARED_EVENTS, "strict": STRICT_ISO_EVENTS}
 
 
 def decoded_records(log: DataFrame, layout: EventLayout) -> DataFrame:
     """One row per accepted record: the record key, then the declared fields."""
-    decoded = decode_events(log.select(*RECORD_KEY, "value"), layout, keep=RECORD_KEY)
+    decoded = decode_events(spread_small_scan(log.select(*RECORD_KEY, "value")), layout, keep=RECORD_KEY)
     return distinct_records(accepted(decoded))
 
 
 def quarantine(log: DataFrame, layout: EventLayout) -> DataFrame:
     """One row per rejected record: ``topic, partition, offset, value, reason``."""
-    decoded = decode_events(log.select(*RECORD_KEY, "value"), layout, keep=[*RECORD_KEY, "value"])
+    decoded = decode_events(spread_small_scan(log.select(*RECORD_KEY, "value")), layout, keep=[*RECORD_KEY, "value"])
     bad = rejected(decoded).select(*RECORD_KEY, "value", F.col(REASON).alias("reason"))
     return distinct_records(bad)
 

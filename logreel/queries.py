@@ -36,7 +36,7 @@ from logreel.plans import etl
 from logreel.plans.statements import run_script
 from logreel.schemas import CELL_COLUMNS, EVENT_FIELD_NAMES, LOG_COLUMNS, RECORD_KEY
 from logreel.session import use_utc
-from logreel.sources.archive import distinct_records, non_empty, read_log, read_logs
+from logreel.sources.archive import distinct_records, non_empty, read_log, read_logs, spread_small_scan
 
 START_TOPIC = "app_start"
 ISO_TOPIC = "app_start_v2"
@@ -230,7 +230,7 @@ def typed_table_iso_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_iso_app_time(spark: SparkSession, folder: str) -> DataFrame:
     """``app_time`` text of ``app_start_v2`` events, its instant, and whether it is valid."""
-    log = _start_log(spark, folder, [ISO_TOPIC]).select(*RECORD_KEY, "value")
+    log = spread_small_scan(_start_log(spark, folder, [ISO_TOPIC]).select(*RECORD_KEY, "value"))
     text = app_time_text(log).select(*RECORD_KEY, "app_time_text")
     out = text.select(
         *RECORD_KEY,
