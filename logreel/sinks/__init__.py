@@ -1,0 +1 @@
+"""Writers for the package's outputs: JDBC tables, text, archives, cells, logs."""
