@@ -73,14 +73,22 @@ def read_archive(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
 
-def publish_to_log(messages: DataFrame, path: str) -> None:
-    """Append keyed messages (topic, partition, offset, key, value) to a log archive.
+def publish_to_log(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write keyed messages (topic, partition, offset, key, value) as a log folder.
 
-    On a Kafka cluster the same frame goes to ``write.format("kafka")`` with
-    its ``topic``, ``partition``, ``key`` and ``value`` columns.
+    The offsets are part of the rows, so writing the same frame again gives
+    the same records.  On a Kafka cluster the same frame goes to
+    ``write.format("kafka")`` with its ``topic``, ``partition``, ``key`` and
+    ``value`` columns.
     """
-    out = messages.withColumn("timestamp", F.current_timestamp()) if "timestamp" not in messages.columns else messages
-    write_archive(out, path, mode="append")
+    (
+        messages.select("topic", "partition", "offset", "key", "value")
+        .repartitionByRange("topic", "partition", "offset")
+        .sortWithinPartitions("topic", "partition", "offset")
+        .write.mode(mode)
+        .partitionBy("topic", "partition")
+        .parquet(path)
+    )
 
 
 def show_on_console(rows: DataFrame, limit: int = 1000) -> None:
