@@ -232,3 +232,24 @@ def test_wall_clock_bounds(spark):
     assert local_to_instant("2025-03-10 10:26:00", "Asia/Shanghai") == datetime(2025, 3, 10, 2, 26, tzinfo=timezone.utc)
     with pytest.raises(ValueError):
         local_to_instant("2025-03-09 02:30:00", "America/New_York")
+
+
+def test_script_splitting_and_binding(spark):
+    from logreel.plans.statements import plan_script, run_script
+
+    text = """
+# a comment line
+-- another comment
+CREATE OR REPLACE TEMPORARY VIEW src AS SELECT 1 AS a, 'x' AS b;
+
+CREATE OR REPLACE TEMPORARY VIEW sink AS
+SELECT CAST(NULL AS BIGINT) AS n, CAST(NULL AS STRING) AS s WHERE FALSE;
+INSERT INTO sink
+SELECT a, b FROM src;
+SELECT 'unterminated tail'
+"""
+    declarations, inserts = plan_script(text)
+    assert len(declarations) == 2 and [i.sink for i in inserts] == ["sink"]
+    rows = run_script(spark, text)["sink"]
+    assert rows.columns == ["n", "s"] and rows.schema["n"].dataType.simpleString() == "bigint"
+    assert [tuple(r) for r in rows.collect()] == [(1, "x")]
