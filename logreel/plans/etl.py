@@ -34,9 +34,14 @@ LAYOUTS = {"epoch": EPOCH_EVENTS, "iso": ISO_DECLARED_EVENTS, "strict": STRICT_I
 
 
 def decoded_records(log: DataFrame, layout: EventLayout) -> DataFrame:
-    """One row per accepted record: the record key, then the declared fields."""
+    """One row per accepted record: the record key, then the declared fields.
+
+    Copies are removed before rejected rows are dropped: the frame then still
+    carries the partitioning of the record key when the scan was spread, and
+    the distinct needs no second shuffle.
+    """
     decoded = decode_events(spread_small_scan(log.select(*RECORD_KEY, "value")), layout, keep=RECORD_KEY)
-    return distinct_records(accepted(decoded))
+    return accepted(distinct_records(decoded))
 
 
 def quarantine(log: DataFrame, layout: EventLayout) -> DataFrame:
