@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logreel.llm import decontamination, line_dedup, near_duplicates, packing, toxicity
+from logreel.llm import decontamination, fingerprints, line_dedup, near_duplicates, packing, private_data, secrets, sharding, substring_dedup, toxicity
+from logreel.llm.spans import listed
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +55,35 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates and how many other texts it is linked with."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def _span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, kinds), F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts by kind, a digest of those with a form of their own, and all spans."""
+    return _span_report(secrets.find_secrets(_table(spark, folder, "documents")), secrets.KINDS[:3])
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the strict spans, and all spans."""
+    return _span_report(private_data.find_private_data(_table(spark, folder, "documents")), private_data.KINDS)
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words each document keeps once passages that occur earlier are removed, with a digest of the rest."""
+    rest = substring_dedup.without_repeats(_table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle fingerprints of each document and of an edited form, and how alike they and the next document's are."""
+    return fingerprints.compare_with_next(_table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in one of 16 shards of nearly equal bytes."""
+    dealt = sharding.assign_shards(_table(spark, folder, "documents"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -108,26 +108,31 @@ def grams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), words.row[:n] == words.row[size - 1 : size - 1 + n]
 
 
-def winnow(words: Words, size: int, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest ``size``-gram of every run of ``span`` words: word index and hash.
+def chosen_grams(words: Words, size: int, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every run of ``span`` words of one text: its first word, the word where its smallest ``size``-gram starts, and that gram's hash.
 
     Equal runs choose the same gram (the last of equals), so two texts that
     share ``span`` words share a chosen gram at the same place in them.
     """
     hashes, _ = grams(words, size)
-    width = span - size + 1
     n = len(words.hash) - span + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     least, where = hashes[:n].copy(), np.zeros(n, np.int64)
-    for j in range(1, width):
+    for j in range(1, span - size + 1):
         other = hashes[j : j + n]
         lower = other <= least
         least[lower] = other[lower]
         where[lower] = j
-    whole = words.row[:n] == words.row[span - 1 :]
-    chosen = np.unique((np.arange(n) + where)[whole])
-    return chosen, hashes[chosen]
+    start = np.flatnonzero(words.row[:n] == words.row[span - 1 :])
+    return start, start + where[start], least[start]
+
+
+def winnow(words: Words, size: int, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word and hash of each gram that some run of ``span`` words chooses."""
+    _, chosen, hashes = chosen_grams(words, size, span)
+    chosen, first = np.unique(chosen, return_index=True)
+    return chosen, hashes[first]
 
 
 def around(words: Words, at: np.ndarray, before: int, after: int, missing: int) -> np.ndarray:
