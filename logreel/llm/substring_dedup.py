@@ -9,8 +9,9 @@ are read in order and gathered into subtrees of bounded size.  A subtree is
 kept as its sorted suffixes: neighbours with equal words are one deep node.
 
 A sequence with more than ``HEAVY`` occurrences could make a group of any
-size.  For those the prefix is lengthened to the whole window, where a group
-has a single node and its first occurrence is found by a plain aggregate.
+size.  There, equal surroundings are first reduced to their first occurrence,
+and the prefix is then lengthened to the whole window, where a group has a
+single node and a plain aggregate finds its first occurrence.
 """
 
 from __future__ import annotations
@@ -41,53 +42,64 @@ def _anchors(batches):
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column("id").take(pa.array(row + begin)), pa.array((at - found.firsts()[row]).astype(np.int32))], ["gram", "id", "at"])
 
 
-def _suffixes(whole: bool):
-    """Windows around the marked sequences: one row per sequence, or per window if ``whole``."""
-
-    def cut(batches):
-        for batch in batches:
-            for begin, end, data, borders in W.pieces(batch.column("text")):
-                found = W.find_words(data, borders, W.PLAIN)
-                firsts = found.firsts()
-                marks = batch.column("marks").slice(begin, end - begin)
-                counts = marks.value_lengths().to_numpy()
-                marked = np.repeat(firsts[:-1], counts) + marks.flatten().to_numpy()
-                start, chosen, hashes = W.chosen_grams(found, PREFIX, WINDOW)
-                held = np.isin(chosen, marked)
-                start, chosen, hashes = start[held], chosen[held], hashes[held]
-                if not len(start):
-                    continue
-                if whole:
-                    first, n, hashes, words = start, np.ones(len(start), np.int64), W.grams(found, WINDOW)[0][start], pa.nulls(len(start), pa.binary())
-                else:
-                    new = np.flatnonzero(np.append(True, (chosen[1:] != chosen[:-1]) | (start[1:] != start[:-1] + 1)))
-                    n = np.diff(np.append(new, len(start)))
-                    first, hashes, sizes = start[new], hashes[new], n + WINDOW - 1
-                    ends = np.cumsum(sizes)
-                    flat = found.hash[np.arange(ends[-1]) + np.repeat(first - ends + sizes, sizes)].astype(np.uint32)
-                    words = pa.BinaryArray.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(np.append(0, ends * 4).astype(np.int32)), pa.py_buffer(flat)])
-                row = found.row[first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), batch.column("id").take(pa.array(row + begin)), pa.array((first - firsts[row]).astype(np.int32)), pa.array(n.astype(np.int32)), words],
-                    ["gram", "id", "at", "n", "words"],
-                )
-
-    return cut
+def _surroundings(batches):
+    """For each marked sequence the windows that chose it, as one run of words."""
+    for batch in batches:
+        for begin, end, data, borders in W.pieces(batch.column("text")):
+            found = W.find_words(data, borders, W.PLAIN)
+            firsts = found.firsts()
+            marks = batch.column("marks").slice(begin, end - begin)
+            marked = np.repeat(firsts[:-1], marks.value_lengths().to_numpy()) + marks.flatten().to_numpy()
+            start, chosen, hashes = W.chosen_grams(found, PREFIX, WINDOW)
+            held = np.isin(chosen, marked)
+            start, chosen, hashes = start[held], chosen[held], hashes[held]
+            if not len(start):
+                continue
+            new = np.flatnonzero(np.append(True, (chosen[1:] != chosen[:-1]) | (start[1:] != start[:-1] + 1)))
+            n = np.diff(np.append(new, len(start)))
+            first, hashes, sizes = start[new], hashes[new], n + WINDOW - 1
+            ends = np.cumsum(sizes)
+            flat = found.hash[np.arange(ends[-1]) + np.repeat(first - ends + sizes, sizes)].astype(np.uint32)
+            words = pa.BinaryArray.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(np.append(0, ends * 4).astype(np.int32)), pa.py_buffer(flat)])
+            row = found.row[first]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), batch.column("id").take(pa.array(row + begin)), pa.array((first - firsts[row]).astype(np.int32)), pa.array(n.astype(np.int32)), words],
+                ["gram", "id", "at", "n", "words"],
+            )
+
+
+def _suffixes(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of a table of surroundings: its row, its number there and its words."""
+    n, words = table.column("n").to_numpy(), table.column("words")
+    if isinstance(words, pa.ChunkedArray):
+        words = words.combine_chunks()
+    borders = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words)] // 4
+    row = np.repeat(np.arange(len(n)), n)
+    inner = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    return row, inner, np.frombuffer(words.buffers()[2], np.uint32)[(borders[row] + inner)[:, None] + np.arange(WINDOW)]
+
+
+def _windows(batches):
+    """Each window of the surroundings with a hash of all its words."""
+    for batch in batches:
+        if batch.num_rows:
+            row, inner, suffixes = _suffixes(batch)
+            hashes = np.zeros(len(row), np.uint64)
+            for word in suffixes.T:
+                hashes = W.mix(hashes + word)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), batch.column("id").take(pa.array(row)), pa.array((batch.column("at").to_numpy()[row] + inner).astype(np.int32))], ["node", "id", "at"]
+            )
 
 
 def _repeats(table: pa.Table) -> pa.RecordBatch:
     """One subtree: which suffixes of each row are not the first of their deep node, as bits."""
-    ids, at, n = (table.column(c).to_numpy() for c in ("id", "at", "n"))
-    words = table.column("words").combine_chunks()
-    borders = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words)] // 4
-    flat = np.frombuffer(words.buffers()[2], np.uint32)
-    row = np.repeat(np.arange(len(n)), n)
-    inner = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-    suffixes = flat[(borders[row] + inner)[:, None] + np.arange(WINDOW)]
+    ids, at = table.column("id").to_numpy(), table.column("at").to_numpy()
+    row, inner, suffixes = _suffixes(table)
     place = np.lexsort((at[row] + inner, ids[row]))
     order = place[np.argsort(np.ascontiguousarray(suffixes[place]).view(f"V{4 * WINDOW}").ravel(), kind="stable")]
     same = np.append(False, (suffixes[order[1:]] == suffixes[order[:-1]]).all(1))
-    bits = np.zeros(len(n), np.int64)
+    bits = np.zeros(len(ids), np.int64)
     later = order[same]
     np.bitwise_or.at(bits, row[later], np.int64(1) << inner[later])
     kept = np.flatnonzero(bits)
@@ -143,11 +155,15 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     repeated = anchors.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram", (F.col("n") > HEAVY).alias("heavy"))
     marks = materialize(anchors.join(repeated, "gram").groupBy("id", "heavy").agg(F.collect_list("at").alias("marks")))
 
-    schema = "gram bigint, id bigint, at int, n int, words binary"
-    light = texts.join(marks.where("NOT heavy").drop("heavy"), "id").mapInArrow(_suffixes(False), schema)
-    found = light.repartition("gram").sortWithinPartitions("gram").mapInArrow(_subtrees, "id bigint, at int, bits bigint")
-    heavy = materialize(texts.join(marks.where("heavy").drop("heavy"), "id").mapInArrow(_suffixes(True), schema).select("gram", "id", "at"))
-    firsts = heavy.groupBy("gram").agg(F.min(F.struct("id", "at")).alias("first"))
-    later = heavy.join(firsts, "gram").where(F.struct("id", "at") != F.col("first")).select("id", "at", F.lit(1).cast("bigint").alias("bits"))
-    repeats = found.union(later).groupBy("id").agg(F.collect_list(F.struct("at", "bits")).alias("repeats"))
+    around = lambda heavy: texts.join(marks.where(F.col("heavy") == heavy).drop("heavy"), "id").mapInArrow(_surroundings, "gram bigint, id bigint, at int, n int, words binary")
+    found = around(False).repartition("gram").sortWithinPartitions("gram").mapInArrow(_subtrees, "id bigint, at int, bits bigint")
+
+    here, first = F.struct("id", "at"), F.col("first")
+    heavy = around(True)
+    different = materialize(heavy.groupBy("words", "n").agg(F.min(here).alias("first")))
+    copies = heavy.join(different.drop("n"), "words").where(here != first).select("id", "at", (F.expr("shiftleft(1L, n)") - 1).alias("bits"))
+    windows = different.select("first.*", "n", "words").mapInArrow(_windows, "node bigint, id bigint, at int")
+    nodes = windows.groupBy("node").agg(F.min(here).alias("first"))
+    later = windows.join(nodes, "node").where(here != first).select("id", "at", F.lit(1).cast("bigint").alias("bits"))
+    repeats = found.union(copies).union(later).groupBy("id").agg(F.collect_list(F.struct("at", "bits")).alias("repeats"))
     return texts.join(repeats, "id", "left").mapInArrow(_rest, "id bigint, n_words bigint, n_removed bigint, rest string").withColumnRenamed("id", key)
