@@ -160,7 +160,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     here, first = F.struct("id", "at"), F.col("first")
     heavy = around(True)
-    different = materialize(heavy.groupBy("words", "n").agg(F.min(here).alias("first")))
+    different = heavy.groupBy("words", "n").agg(F.min(here).alias("first"))
     copies = heavy.join(different.drop("n"), "words").where(here != first).select("id", "at", (F.expr("shiftleft(1L, n)") - 1).alias("bits"))
     windows = different.select("first.*", "n", "words").mapInArrow(_windows, "node bigint, id bigint, at int")
     nodes = windows.groupBy("node").agg(F.min(here).alias("first"))
