@@ -27,6 +27,7 @@ TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 KINDS = ["assign", "access", "hex", "random"]
 MAX_SAMPLES = 20_000
 LEAST_SCORE = 15.0
+PRIOR = 20.0
 
 
 def with_base_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -42,16 +43,20 @@ def with_base_spans(docs: DataFrame, text: str = "text") -> DataFrame:
 def fit(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs, random against ordinary.
 
-    ``samples`` has ``value`` and ``is_random``.  Each model starts from one
-    occurrence of every pair, so pairs and labels without samples stay neutral.
+    ``samples`` has ``value`` and ``is_random``.  After a character that a label
+    has seldom, its model falls back on how common the next character is at all.
     """
     pairs = samples.select("is_random", "value", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.char_length("value") - 1))).alias("i")).select("is_random", F.substring("value", F.col("i"), F.lit(2)).alias("pair"))
     counts = {(r.is_random, r.pair): r["count"] for r in pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).groupBy("is_random", "pair").count().collect()}
-    ratios = []
-    for a in ALPHABET:
-        rows = [[counts.get((label, a + b), 0) + 1 for b in ALPHABET] for label in (True, False)]
-        ratios += [math.log(x / sum(rows[0])) - math.log(y / sum(rows[1])) for x, y in zip(*rows)]
-    return ratios
+    logs = []
+    for label in (True, False):
+        seen = {b: sum(counts.get((label, a + b), 0) for a in ALPHABET) + 1 for b in ALPHABET}
+        share = {b: n / sum(seen.values()) for b, n in seen.items()}
+        for a in ALPHABET:
+            row = sum(counts.get((label, a + b), 0) for b in ALPHABET)
+            logs.append([math.log((counts.get((label, a + b), 0) + PRIOR * share[b]) / (row + PRIOR)) for b in ALPHABET])
+    size = len(ALPHABET)
+    return [x - y for random, ordinary in zip(logs[:size], logs[size:]) for x, y in zip(random, ordinary)]
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
@@ -65,7 +70,10 @@ def randomness(value: Column, ratios: list[float]) -> Column:
 
 
 def labelled_samples(found: DataFrame, key: str = "doc_id", text: str = "text", most: int = MAX_SAMPLES) -> DataFrame:
-    """Training samples from documents with base spans: their secrets, and long words of documents without any.
+    """Training samples from documents with base spans: their secrets, and words of documents without any.
+
+    Known secrets use few alphabets, so each also gives a random string over
+    letters of both cases and digits: its SHA-256 digest in base 64.
 
     At most ``most`` secrets and the words of at most ``most / 20`` documents,
     chosen by hash, are taken.
@@ -74,6 +82,7 @@ def labelled_samples(found: DataFrame, key: str = "doc_id", text: str = "text",
     secret = found.select(F.explode(values).alias("value")).distinct().orderBy(F.xxhash64("value"), "value").limit(most)
     clean = found.where((F.size("assign") == 0) & (F.size("access") == 0) & (F.size("hex") == 0)).select(key, text).orderBy(F.xxhash64(key), key).limit(most // 20)
     words = clean.select(F.explode(F.regexp_extract_all(text, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("value"))
+    secret = secret.select(F.explode(F.array("value", F.base64(F.unhex(F.sha2("value", 256))))).alias("value"))
     return secret.withColumn("is_random", F.lit(True)).union(words.withColumn("is_random", F.lit(False)))
 
 

@@ -90,13 +90,13 @@ def _inputs(data: np.ndarray, borders: np.ndarray, features: np.ndarray) -> np.n
 
 def _fit_one(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Logistic regression by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.hstack([x, np.ones((len(x), 1))]).astype(np.float32)
     w = np.zeros(x.shape[1])
     penalty = np.full(len(w), ridge)
     penalty[-1] = 1e-6
     for _ in range(12):
         p = _sigmoid(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * w)
+        step = np.linalg.solve((x * (p * (1 - p) + 1e-6).astype(np.float32)[:, None]).T @ x + np.diag(penalty), x.T @ (y - p).astype(np.float32) - penalty * w)
         w += step
         if np.abs(step).max() < 1e-4:
             break
@@ -157,7 +157,7 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], key
                 yield pa.RecordBatch.from_arrays([W.blobs(_inputs(data, borders, features).astype(np.float16)), part.column("_fold"), *[part.column(f) for f in flags]], ["x", "fold", *flags])
 
     table = labelled.mapInArrow(describe, "x binary, fold int, " + ", ".join(f"{f} boolean" for f in flags)).toArrow()
-    inputs = W.matrix(table.column("x"), np.float16).astype(np.float64)
+    inputs = W.matrix(table.column("x"), np.float16).astype(np.float32)
     y = np.column_stack([table.column(f).to_numpy() for f in flags])
     return Chain(names, features, fit_chain(inputs, y, table.column("fold").to_numpy()))
 
