@@ -37,9 +37,12 @@ MISSING_FIELD = "missing field"
 BAD_VALUE = "bad value"
 REASON = "reject_reason"
 
-_CORRUPT = "_corrupt_record"
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+_END = "_end"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+# How the parser writes a bare number with a fraction or exponent, which may differ from the payload.
+_REWRITTEN_TEXT = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
+_EXPONENT_TEXT = r"E-?[0-9]+\z"
 _CONTAINER_TEXT = r"^[\[{]"
 
 _SQL_TYPES = {
@@ -87,17 +90,36 @@ def _json_kind(parsed: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
 
 
-def _is_container(parsed: Column, name: str, text: Column) -> Column:
+def _after_key(name: str, pattern: str) -> str:
+    return f'"{name}"[ \\t\\r\\n]*:[ \\t\\r\\n]*{pattern}'
+
+
+def _is_container(parsed: Column, name: str, text: Column, value: Column) -> Column:
     """Whether the field held an object or array.
 
-    ``parsed`` is the payload as a variant, computed only for rows where
-    some text field could be a container; for all other rows it is NULL
-    and the answer is FALSE.
+    ``parsed`` is the payload as a variant; it is NULL where a key repeats,
+    and the payload's own text then decides.
     """
     kind = _json_kind(parsed, name)
-    return F.when(
-        parsed.isNotNull() & text.rlike(_CONTAINER_TEXT), kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    ).otherwise(F.lit(False))
+    held = F.when(parsed.isNotNull(), kind.startswith("OBJECT") | kind.startswith("ARRAY")).otherwise(value.rlike(_after_key(name, r"[\[{]")))
+    return F.when(text.rlike(_CONTAINER_TEXT), held).otherwise(F.lit(False))
+
+
+def _is_bare(parsed: Column, name: str, value: Column) -> Column:
+    """Whether the field held a number outside quotes."""
+    return F.when(parsed.isNotNull(), _json_kind(parsed, name) != "STRING").otherwise(value.rlike(_after_key(name, "-?[0-9]")))
+
+
+def _parse(log: DataFrame, columns: list[str], names: list[str]) -> DataFrame:
+    """``columns`` and ``_j``: the payload's fields as text, or NULL if it is not one JSON object.
+
+    The payload is parsed as the first of two elements of an array, so text
+    behind its end breaks the array or adds an element.
+    """
+    raw = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*names, _END]]))
+    both = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(f',{{"{_END}":"1"}}]')), raw, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size("_both") == 2) & (F.col("_both")[1][_END] == "1") & _is_object(F.col("value"))
+    return log.select(*columns, both.alias("_both")).select(*columns, F.when(whole, F.col("_both")[0]).alias("_j"))
 
 
 def _is_object(value: Column) -> Column:
@@ -106,17 +128,20 @@ def _is_object(value: Column) -> Column:
     return body.startswith("{") & body.endswith("}")
 
 
-def _typed(parsed: Column, name: str, kind: str, text: Column) -> tuple[Column, Column]:
+def _typed(parsed: Column, name: str, kind: str, text: Column, value: Column) -> tuple[Column, Column]:
     """``(typed value, bad flag)`` for one field given its decoded text."""
     if kind == "text":
-        return text, text.isNotNull() & _is_container(parsed, name, text)
+        literal = F.regexp_extract(value, _after_key(name, r"(-?[0-9][0-9.eE+-]*)"), 1)
+        as_written = F.when(_rewritten(text) & _is_bare(parsed, name, value) & (literal != ""), literal).otherwise(text)
+        return as_written, text.isNotNull() & _is_container(parsed, name, text, value)
     if kind in ("int", "bigint"):
         cast = F.when(text.rlike(_INTEGER_TEXT), text.try_cast(_SQL_TYPES[kind]))
         return cast, text.isNotNull() & cast.isNull()
     if kind == "float":
         as_float = text.try_cast(T.FloatType())
         finite = ~F.isnan(as_float) & (F.abs(as_float) < F.lit(float("inf")))
-        cast = F.when(text.rlike(_DECIMAL_TEXT) & finite, as_float)
+        decimal = text.rlike(_DECIMAL_TEXT) | (text.rlike(_EXPONENT_TEXT) & _is_bare(parsed, name, value))
+        cast = F.when(decimal & finite, as_float)
         return cast, text.isNotNull() & cast.isNull()
     if kind == "rfc3339":
         ts = rfc3339_to_timestamp(text)
@@ -124,6 +149,10 @@ def _typed(parsed: Column, name: str, kind: str, text: Column) -> tuple[Column,
     raise ValueError(f"unknown field kind {kind!r}")
 
 
+def _rewritten(text: Column) -> Column:
+    return text.rlike(_REWRITTEN_TEXT) & (text.contains(".") | text.contains("E"))
+
+
 def _any(flags: list[Column]) -> Column:
     return functools.reduce(lambda a, b: a | b, flags, F.lit(False))
 
@@ -141,25 +170,22 @@ def decode_events(log: DataFrame, layout: EventLayout, keep: list[str] | None =
     :func:`rejected` to split them.
     """
     keep = list(log.columns) if keep is None else keep
-    raw = T.StructType(
-        [T.StructField(n, T.StringType()) for n in layout.names] + [T.StructField(_CORRUPT, T.StringType())]
-    )
     carried = keep if "value" in keep else [*keep, "value"]
-    parsed = log.select(
-        *carried, F.from_json(F.col("value"), raw, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}).alias("_j")
-    )
-    # Objects and arrays in text fields are rare: parse those payloads again as
-    # variants (once per row, in its own projection) to learn the JSON types.
-    texts = [n for n, k in layout.fields if k == "text"]
-    suspicious = _any([F.col(f"_j.{n}").rlike(_CONTAINER_TEXT) for n in texts])
+    parsed = _parse(log, carried, layout.names)
+    # Containers in text fields and numbers that the parser rewrites are rare: parse
+    # those payloads again as variants (once per row) to learn the JSON types.
+    suspicious = _any([
+        F.col(f"_j.{n}").rlike(_CONTAINER_TEXT) | _rewritten(F.col(f"_j.{n}")) if k == "text" else F.col(f"_j.{n}").rlike(_EXPONENT_TEXT)
+        for n, k in layout.fields if k in ("text", "float")
+    ])
     parsed = parsed.select("*", F.when(suspicious, F.try_parse_json(F.col("value"))).alias("_v"))
     src = F.col("value")
     typed, bad = [], []
     for name, kind in layout.fields:
-        v, b = _typed(F.col("_v"), name, kind, F.col(f"_j.{name}"))
+        v, b = _typed(F.col("_v"), name, kind, F.col(f"_j.{name}"), src)
         typed.append(v.cast(_SQL_TYPES[kind]).alias(name))
         bad.append(b)
-    malformed = src.isNull() | ~_is_object(src) | F.col(f"_j.{_CORRUPT}").isNotNull()
+    malformed = F.col("_j").isNull()
     any_bad = _any([F.coalesce(b, F.lit(False)) for b in bad])
     reason = F.when(malformed, F.lit(MALFORMED))
     if layout.require_all_keys:
@@ -186,12 +212,9 @@ def app_time_text(log: DataFrame) -> DataFrame:
     when the key is absent, JSON null, or not a string.  Payloads that are
     not one JSON object give no row.
     """
-    raw = T.StructType([T.StructField("app_time", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
     value = F.col("value")
-    parsed = log.select(
-        *log.columns, F.from_json(value, raw, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}).alias("_j")
-    )
-    ok = value.isNotNull() & _is_object(value) & F.col(f"_j.{_CORRUPT}").isNull()
+    parsed = _parse(log, log.columns, ["app_time"])
+    ok = F.col("_j").isNotNull()
     text = F.col("_j.app_time")
     # Text that does not start like a number, boolean or container came from a JSON string.
     maybe_literal = text.rlike(r"^(-|[0-9]|true$|false$|[\[{])")

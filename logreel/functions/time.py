@@ -6,19 +6,23 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # RFC 3339 date-time: upper-case T, optional fraction of 1 to 9 digits, then Z or +hh:mm / -hh:mm.
-RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$"
+RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 RFC3339_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 # Wall-clock bounds of replay requests: exactly this form, one space, nothing else.
-WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WALL_CLOCK_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 MS_TO_TIME_FUNCTION = "ms_to_time"
+MOST_MS = (2**63 - 1) // 1000
 
 
 def epoch_ms_to_timestamp(c: Column) -> Column:
-    """Milliseconds after 1970-01-01 00:00 UTC as a timestamp (no zone arithmetic)."""
-    return F.timestamp_millis(c)
+    """Milliseconds after 1970-01-01 00:00 UTC as a timestamp (no zone arithmetic).
+
+    Values beyond what a timestamp can hold give NULL.
+    """
+    return F.when(F.abs(c.cast("decimal(20,0)")) <= MOST_MS, F.timestamp_millis(c))
 
 
 def timestamp_to_epoch_ms(c: Column) -> Column:
@@ -33,7 +37,8 @@ def register_ms_to_time(spark: SparkSession, name: str = MS_TO_TIME_FUNCTION) ->
     generated code; it works in batch and streaming queries alike.
     """
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(ms BIGINT) RETURNS TIMESTAMP RETURN timestamp_millis(ms)"
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(ms BIGINT) RETURNS TIMESTAMP "
+        f"RETURN CASE WHEN ms BETWEEN -{MOST_MS} AND {MOST_MS} THEN timestamp_millis(ms) END"
     )
     return name
 

@@ -20,7 +20,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logreel.plans.bounded import join_small
+from logreel.plans.bounded import join_small, materialize
 
 
 def _instant(t) -> Column:
@@ -58,11 +58,14 @@ def start_positions(offsets: DataFrame) -> DataFrame:
 def read_from_offsets(log: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after each listed partition's ``start_offset`` (inclusive).
 
-    Partitions missing from ``starts`` are not read.
+    Partitions missing from ``starts`` are not read.  The smallest start also
+    bounds the scan, so Parquet skips row groups before it.
     """
     cols = log.columns
+    starts = materialize(starts.select("topic", "partition", "start_offset"))
+    least = starts.agg(F.min("start_offset")).first()[0]
     return (
-        join_small(log, starts.select("topic", "partition", "start_offset"), ["topic", "partition"])
+        join_small(log.where(F.col("offset") >= F.lit(least)), starts, ["topic", "partition"], materialized=True)
         .where(F.col("offset") >= F.col("start_offset"))
         .select(*cols)
     )
@@ -70,7 +73,8 @@ def read_from_offsets(log: DataFrame, starts: DataFrame) -> DataFrame:
 
 def read_from_timestamp(log: DataFrame, t) -> DataFrame:
     """Seek every partition to time ``t`` and read everything after it."""
-    return read_from_offsets(log, start_positions(offsets_for_timestamp(log, t)))
+    first = log.where(F.col("timestamp") >= _instant(t)).groupBy("topic", "partition").agg(F.min("offset").alias("start_offset"))
+    return read_from_offsets(log, first)
 
 
 def filter_end_time(log: DataFrame, end) -> DataFrame:

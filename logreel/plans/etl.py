@@ -28,7 +28,7 @@ from logreel.functions.json_decode import (
 )
 from logreel.functions.time import register_ms_to_time
 from logreel.schemas import RECORD_KEY, SINK_SCHEMA
-from logreel.sources.archive import distinct_records, spread_small_scan
+from logreel.sources.archive import distinct_records
 
 LAYOUTS = {"epoch": EPOCH_EVENTS, "iso": ISO_DECLARED_EVENTS, "strict": STRICT_ISO_EVENTS}
 
@@ -36,17 +36,15 @@ LAYOUTS = {"epoch": EPOCH_EVENTS, "iso": ISO_DECLARED_EVENTS, "strict": STRICT_I
 def decoded_records(log: DataFrame, layout: EventLayout) -> DataFrame:
     """One row per accepted record: the record key, then the declared fields.
 
-    Copies are removed before rejected rows are dropped: the frame then still
-    carries the partitioning of the record key when the scan was spread, and
-    the distinct needs no second shuffle.
+    Works on archives and on streams.
     """
-    decoded = decode_events(spread_small_scan(log.select(*RECORD_KEY, "value")), layout, keep=RECORD_KEY)
-    return accepted(distinct_records(decoded))
+    decoded = decode_events(log.select(*RECORD_KEY, "value"), layout, keep=RECORD_KEY)
+    return distinct_records(accepted(decoded))
 
 
 def quarantine(log: DataFrame, layout: EventLayout) -> DataFrame:
     """One row per rejected record: ``topic, partition, offset, value, reason``."""
-    decoded = decode_events(spread_small_scan(log.select(*RECORD_KEY, "value")), layout, keep=[*RECORD_KEY, "value"])
+    decoded = decode_events(log.select(*RECORD_KEY, "value"), layout, keep=[*RECORD_KEY, "value"])
     bad = rejected(decoded).select(*RECORD_KEY, "value", F.col(REASON).alias("reason"))
     return distinct_records(bad)
 
@@ -66,7 +64,8 @@ def insert_by_position(df: DataFrame, sink: T.StructType) -> DataFrame:
     """
     if len(df.columns) != len(sink.fields):
         raise ValueError(f"query has {len(df.columns)} columns, sink {len(sink.fields)}")
-    return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, sink.fields)])
+    placed = df.toDF(*[f"_{i}" for i in range(len(sink.fields))])
+    return placed.select(*[F.col(f"_{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(sink.fields)])
 
 
 def _keyed_sql(spark: SparkSession, table: str, select: str) -> DataFrame:

@@ -53,10 +53,10 @@ def compact_cells(store: DataFrame, path: str) -> None:
     C.current_versions(store).select(*CELL_COLUMNS, "version").write.mode("overwrite").parquet(path)
 
 
-def publish(messages: DataFrame, path: str) -> None:
-    """Write keyed messages with fixed offsets to a log archive folder.
+def publish(messages: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Append keyed messages with fixed offsets to a log archive folder.
 
-    Offsets are part of the rows, so writing the same frame again rewrites
+    Offsets are part of the rows, so publishing the same batch again rewrites
     the same offsets rather than new ones.
     """
-    W.publish_to_log(messages, path)
+    W.publish_to_log(messages, path, batch_id)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-_INSERT = re.compile(r"^\s*INSERT\s+INTO\s+([A-Za-z_][A-Za-z0-9_.]*)\s+(.*)$", re.IGNORECASE | re.DOTALL)
+_INSERT = re.compile(r"^\s*INSERT\s+INTO\s+(?:TABLE\s+)?([A-Za-z_][A-Za-z0-9_.]*)\s+(.*)$", re.IGNORECASE | re.DOTALL)
 
 
 @dataclass(frozen=True)

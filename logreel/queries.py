@@ -36,7 +36,7 @@ from logreel.plans import etl
 from logreel.plans.statements import run_script
 from logreel.schemas import CELL_COLUMNS, EVENT_FIELD_NAMES, LOG_COLUMNS, RECORD_KEY
 from logreel.session import use_utc
-from logreel.sources.archive import distinct_records, non_empty, read_log, read_logs, spread_small_scan
+from logreel.sources.archive import distinct_records, non_empty, read_log, read_logs
 
 START_TOPIC = "app_start"
 ISO_TOPIC = "app_start_v2"
@@ -230,7 +230,7 @@ def typed_table_iso_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_iso_app_time(spark: SparkSession, folder: str) -> DataFrame:
     """``app_time`` text of ``app_start_v2`` events, its instant, and whether it is valid."""
-    log = spread_small_scan(_start_log(spark, folder, [ISO_TOPIC]).select(*RECORD_KEY, "value"))
+    log = _start_log(spark, folder, [ISO_TOPIC]).select(*RECORD_KEY, "value")
     text = app_time_text(log).select(*RECORD_KEY, "app_time_text")
     out = text.select(
         *RECORD_KEY,
@@ -251,7 +251,7 @@ def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
 def encode_events_json(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded ``app_start`` events rendered back as flat, all-quoted JSON."""
     decoded = decode_events_lenient(spark, folder)
-    return decoded.select(*RECORD_KEY, flat_json(EVENT_FIELD_NAMES).alias("json"))
+    return decoded.select(*RECORD_KEY, flat_json(EVENT_FIELD_NAMES, dict(decoded.dtypes)).alias("json"))
 
 
 def query_to_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,7 +267,7 @@ def publish_events_to_log(spark: SparkSession, folder: str) -> DataFrame:
         F.col("partition").alias("_src_partition"),
         F.col("offset").alias("_src_offset"),
         F.col("mid_id").alias("key"),
-        flat_json(EVENT_FIELD_NAMES).alias("value"),
+        flat_json(EVENT_FIELD_NAMES, dict(decoded.dtypes)).alias("value"),
     ).withColumn(
         "partition",
         key_partition(F.col("key"), PUBLISH_PARTITIONS, F.struct("_src_partition", "_src_offset")),

@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logreel.schemas import LOG_COLUMNS
@@ -73,24 +74,44 @@ def read_archive(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
 
-def publish_to_log(messages: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write keyed messages (topic, partition, offset, key, value) as a log folder.
+def publish_to_log(messages: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Append keyed messages to a log folder, by topic and partition.
 
-    The offsets are part of the rows, so writing the same frame again gives
-    the same records.  On a Kafka cluster the same frame goes to
-    ``write.format("kafka")`` with its ``topic``, ``partition``, ``key`` and
-    ``value`` columns.
+    Each batch has a folder of its own, so publishing again under the same
+    ``batch_id`` replaces that batch only; all other batches and topics stay.
+    ``timestamp`` is kept where the messages have one.  On a Kafka cluster the
+    same frame goes to ``write.format("kafka")``.
     """
+    columns = [c for c in LOG_COLUMNS if c in messages.columns]
     (
-        messages.select("topic", "partition", "offset", "key", "value")
+        messages.select(*columns)
         .repartitionByRange("topic", "partition", "offset")
         .sortWithinPartitions("topic", "partition", "offset")
-        .write.mode(mode)
+        .write.mode("overwrite")
         .partitionBy("topic", "partition")
-        .parquet(path)
+        .parquet(os.path.join(path, f"batch={batch_id}"))
     )
 
 
-def show_on_console(rows: DataFrame, limit: int = 1000) -> None:
-    """Print rows in full, untruncated."""
-    rows.show(limit, truncate=False)
+def next_offsets(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
+    """``topic, partition, next_offset`` behind the batches published before ``before_batch``."""
+    log = read_if_written(spark, path)
+    if log is None:
+        return spark.createDataFrame([], "topic string, partition int, next_offset bigint")
+    return log.where(F.col("batch") < before_batch).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None if it does not exist; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print every row in full, one line each; rows reach the driver one partition at a time."""
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")

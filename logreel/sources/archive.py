@@ -10,46 +10,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logreel.schemas import LOG_COLUMNS, RECORD_KEY
 
 
-def read_log(
-    spark: SparkSession, path: str, topics: Iterable[str] | None = None, spread: bool = False
-) -> DataFrame:
-    """Read a log archive; optionally keep only some topics (pushed to the scan).
-
-    With ``spread`` the frame is passed through :func:`spread_small_scan`.
-    """
+def read_log(spark: SparkSession, path: str, topics: Iterable[str] | None = None) -> DataFrame:
+    """Read a log archive; optionally keep only some topics (pushed to the scan)."""
     log = spark.read.parquet(path)
-    if topics is not None:
-        log = log.where(F.col("topic").isin(list(topics)))
-    if spread:
-        log = spread_small_scan(log)
-    return log
-
-
-def spread_small_scan(log: DataFrame) -> DataFrame:
-    """Hash-partition ``log`` on the record key when it has too few partitions.
-
-    An archive of a few large row groups yields fewer input splits than the
-    session has cores, and CPU-heavy steps such as decoding would then run in
-    a handful of tasks.  Large archives already have many more splits than
-    cores and pass through unchanged, so no payload is shuffled for them.
-    Hashing on the record key keeps the assignment deterministic under task
-    retries and puts copies of a record in the same task.
-    """
-    target = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() >= target:
-        return log
-    return log.repartition(target, *RECORD_KEY)
+    return log if topics is None else log.where(F.col("topic").isin(list(topics)))
 
 
 def read_logs(spark: SparkSession, paths: Iterable[str], topics: Iterable[str] | None = None) -> DataFrame:
     """Read several archives as one log frame."""
-    frames = [read_log(spark, p, topics, spread=False).select(*LOG_COLUMNS) for p in paths]
+    frames = [read_log(spark, p, topics).select(*LOG_COLUMNS) for p in paths]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
@@ -65,17 +40,13 @@ def distinct_records(frame: DataFrame) -> DataFrame:
     the copies.  Call it after projecting and decoding: the hash aggregate
     then shuffles only the narrow columns a query keeps, not the payloads,
     its map side drops copies before the shuffle, and hashing on the whole
-    row spreads a hot topic or partition evenly over tasks.
+    row spreads a hot topic or partition evenly over tasks.  On a stream only
+    the record keys are remembered.
     """
     missing = [c for c in RECORD_KEY if c not in frame.columns]
     if missing:
         raise ValueError(f"distinct_records needs the record key; missing {missing}")
-    return frame.distinct()
-
-
-def in_partitions(log: DataFrame, topic: str, predicate: Column) -> DataFrame:
-    """Records of one topic whose partition number satisfies ``predicate``."""
-    return log.where((F.col("topic") == topic) & predicate)
+    return frame.dropDuplicates(RECORD_KEY) if frame.isStreaming else frame.distinct()
 
 
 def non_empty(log: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logreel.operators import cells as C
 from logreel.schemas import CELL_COLUMNS, RECORD_KEY
-from logreel.sinks.writers import write_batch_folder
+from logreel.sinks.writers import read_if_written, write_batch_folder
 from logreel.sources.archive import non_empty
 from logreel.streaming.windows import CountWindowState, windows_for_batch
 
@@ -46,9 +46,8 @@ def start_wide_column_load(messages: DataFrame, output: str, checkpoint: str, n:
 
 def current_cells(spark: SparkSession, output: str, base: DataFrame) -> DataFrame:
     """The table's content: loaded cells over the stored base."""
-    try:
-        loaded = spark.read.parquet(os.path.join(output, "cells"))
-    except Exception:
+    loaded = read_if_written(spark, os.path.join(output, "cells"))
+    if loaded is None:
         return C.current_versions(base).select(*CELL_COLUMNS)
     writes = loaded.select(*CELL_COLUMNS, F.col("window_id"), F.col("ordinal").cast("bigint").alias("ordinal"))
     return C.upsert(base, writes, ["window_id", "ordinal"]).select(*CELL_COLUMNS)

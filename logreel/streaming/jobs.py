@@ -15,7 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logreel.functions.json_decode import EventLayout
 from logreel.plans import etl
+from logreel.operators.publish import assign_offsets
 from logreel.plans.statements import plan_script
+from logreel.sinks.writers import next_offsets, print_rows, publish_to_log
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -67,15 +69,24 @@ def start_passthrough(frame: DataFrame, write: BatchWriter, checkpoint: str, tri
     return _start(frame, write, checkpoint, trigger, None)
 
 
-def start_console_tail(values: DataFrame, checkpoint: str, rows_per_batch: int = 1000) -> StreamingQuery:
-    """Print payloads to the console in full, untruncated, until stopped."""
-    return (
-        values.writeStream.format("console")
-        .option("truncate", False)
-        .option("numRows", rows_per_batch)
-        .option("checkpointLocation", checkpoint)
-        .start()
-    )
+def start_console_tail(values: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Print every payload to the console in full, until stopped."""
+    return _start(values, lambda batch, _: print_rows(batch), checkpoint, trigger, None)
+
+
+def start_publish(messages: DataFrame, path: str, order: list[str], checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream of messages (``topic, partition, key, value``) to a log folder.
+
+    Each batch continues every partition's offsets behind the batches before
+    it, in ``order`` (a source partition and offset), so a retried batch gets
+    the same offsets again.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        base = next_offsets(batch.sparkSession, path, batch_id)
+        publish_to_log(assign_offsets(batch, order, base=base), path, batch_id)
+
+    return _start(messages, write, checkpoint, trigger, None)
 
 
 def start_script(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logreel.operators.seek import offsets_for_timestamp
 from logreel.plans.bounded import DEFAULT_MAX_BROADCAST_ROWS
 from logreel.schemas import LOG_COLUMNS, LOG_SCHEMA, RECORD_KEY
-
+from logreel.sinks.writers import read_if_written
 
 
 def stream_archive(
@@ -47,12 +47,11 @@ def saved_positions(spark: SparkSession, checkpoint: str, resolve) -> DataFrame:
     resolved again from a new time.
     """
     path = os.path.join(checkpoint, "start_positions")
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        positions = resolve()
-        positions.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    saved = read_if_written(spark, path)
+    if saved is None:
+        resolve().write.parquet(path)
+        saved = spark.read.parquet(path)
+    return saved
 
 
 def positions_at_time(snapshot: DataFrame, t) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logreel.operators.numbering import DEFAULT_BUCKET_WIDTH, number_rows
 from logreel.operators.windows import WINDOW_SIZE
+from logreel.sinks.writers import read_if_written
 
 
 class CountWindowState:
@@ -32,11 +33,8 @@ class CountWindowState:
 
     def previous(self, spark, batch_id: int, schema) -> tuple[DataFrame, int]:
         """State left by the latest batch before ``batch_id`` (empty at the start)."""
-        try:
-            meta = spark.read.parquet(os.path.join(self.folder, "meta"))
-            last = meta.where(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).limit(1).collect()
-        except Exception:
-            last = []
+        meta = read_if_written(spark, os.path.join(self.folder, "meta"))
+        last = [] if meta is None else meta.where(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).limit(1).collect()
         if not last:
             return spark.createDataFrame([], schema), 0
         held = spark.read.schema(schema).parquet(os.path.join(self.folder, "rows", f"batch={last[0]['batch']}"))

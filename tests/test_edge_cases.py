@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logreel.functions import json_decode as J
 from logreel.functions.json_encode import flat_json
 from logreel.functions.params import local_to_instant
+from logreel.functions.time import register_ms_to_time
 from logreel.operators import cells as C
 from logreel.operators import requests as R
 from logreel.operators import seek as S
@@ -137,7 +138,7 @@ def test_encode_then_decode_round_trips(spark):
     rows = [("t", 0, 0, 0, None, '{"mid_id":"q\\"u\\\\o\\ttab","user_id":"-5","app_time":"1741065714886","lng":"17.59","lat":"0.1","gmail":null}')]
     decoded = J.accepted(J.decode_events(log_frame(spark, rows), J.EPOCH_EVENTS))
     names = [n for n, _ in J.EPOCH_EVENTS.fields]
-    encoded = decoded.select("topic", "partition", "offset", "timestamp", "key", flat_json(names).alias("value"))
+    encoded = decoded.select("topic", "partition", "offset", "timestamp", "key", flat_json(names, dict(decoded.dtypes)).alias("value"))
     text = encoded.collect()[0].value
     assert '"gmail":null' in text and '"user_id":"-5"' in text and '"lng":"17.59"' in text
     again = J.accepted(J.decode_events(encoded, J.EPOCH_EVENTS))
@@ -253,3 +254,43 @@ SELECT 'unterminated tail'
     rows = run_script(spark, text)["sink"]
     assert rows.columns == ["n", "s"] and rows.schema["n"].dataType.simpleString() == "bigint"
     assert [tuple(r) for r in rows.collect()] == [(1, "x")]
+
+
+# The payloads below are deliberately odd or broken; they are made up for the test.
+def test_payloads_must_be_exactly_one_json_object(spark):
+    bad = ['{"mid_id":"a"} {"mid_id":"b"}', '{"mid_id":"a"}}', '{"mid_id":"a"},{"mid_id":"b"}', "{'mid_id':'a'}", '{"lat":NaN}', "[1]", "ping", "", None]
+    good = [' {"mid_id":"a"}\n', "{}", '{"mid_id":"a","mid_id":"b"}']
+    rows = [("t", 0, i, v) for i, v in enumerate(bad + good)]
+    got = J.decode_events(spark.createDataFrame(rows, "topic string, partition int, offset long, value string"), J.EPOCH_EVENTS).orderBy("offset").collect()
+    assert [r.reject_reason for r in got] == ["malformed"] * len(bad) + [None] * len(good)
+
+
+def test_numbers_are_read_as_written(spark):
+    cases = [
+        ('{"lat":0.0005}', "lat", 0.0005), ('{"lat":12345678.5}', "lat", 12345678.0), ('{"os":1.50}', "os", "1.50"), ('{"os":1e3}', "os", "1e3"), ('{"os":"1.50"}', "os", "1.50"),
+        ('{"user_id":"12\\n"}', None, None), ('{"lat":"5.0E-4"}', None, None), ('{"os":{"a":1},"lang":"x","lang":"y"}', None, None),
+    ]
+    rows = [("t", 0, i, c[0]) for i, c in enumerate(cases)]
+    got = J.decode_events(spark.createDataFrame(rows, "topic string, partition int, offset long, value string"), J.EPOCH_EVENTS).orderBy("offset").collect()
+    for row, (_, name, want) in zip(got, cases):
+        assert row.reject_reason == (None if name else "bad value"), row
+        assert name is None or row[name] == (pytest.approx(want, rel=1e-6) if isinstance(want, float) else want)
+
+
+def test_floats_are_encoded_without_exponent(spark):
+    rows = spark.sql("SELECT float(0.0005) AS lat UNION ALL SELECT float(12345678) UNION ALL SELECT float(-1.25) UNION ALL SELECT NULL")
+    assert {r[0] for r in rows.select(flat_json(["lat"], dict(rows.dtypes))).collect()} == {'{"lat":"0.0005"}', '{"lat":"12345678"}', '{"lat":"-1.25"}', '{"lat":null}'}
+
+
+def test_milliseconds_out_of_range_give_no_time(spark):
+    fn = register_ms_to_time(spark)
+    assert spark.sql(f"SELECT {fn}(9223372036854775807L) IS NULL, {fn}(0L) IS NULL").first() == (True, False)
+
+
+def test_inserts_bind_by_position_whatever_the_names(spark):
+    from logreel.plans.etl import insert_by_position
+    from logreel.plans.statements import plan_script
+
+    query = spark.sql("SELECT id * 1.5, id AS `a.b`, id AS `a.b` FROM range(2)")
+    assert [tuple(r) for r in insert_by_position(query, spark.sql("SELECT 1.0D AS x, 'a' AS y, 1 AS z").schema).collect()] == [(0.0, "0", 0), (1.5, "1", 1)]
+    assert plan_script("INSERT INTO TABLE k\nSELECT 1;")[1][0].sink == "k"

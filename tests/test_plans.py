@@ -30,9 +30,10 @@ def test_no_python_evaluation_and_no_funnel(spark, name):
 
 
 def test_time_filters_and_topic_reach_the_scan(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
     plan = plan_of(Q.replay_time_range(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
-    assert any("EqualTo(topic,app_start)" in s and "LessThanOrEqual(timestamp" in s for s in scans), scans
+    assert any("EqualTo(topic,app_start)" in s and "LessThanOrEqual(timestamp" in s and "GreaterThanOrEqual(offset" in s for s in scans), scans
 
 
 def test_decoding_reads_only_needed_columns(spark):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from compare import data_dir, spark_rows
@@ -116,3 +118,71 @@ def test_follow_from_saved_positions(spark, scratch_dir):
     # A restart reads the saved positions back instead of resolving them again.
     again = SS.saved_positions(spark, ckpt, lambda: (_ for _ in ()).throw(AssertionError("resolved again")))
     assert spark_rows(again) == spark_rows(positions)
+
+
+def _events(spark, folder, name, start, count):
+    """Write made-up app-start records to one archive file of a followed folder."""
+    rows = spark.range(start, start + count).select(
+        F.lit("app_start").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"), F.col("id").cast("string").alias("key"),
+        F.format_string('{"mid_id":"m%d","user_id":"%d","os":"10","app_time":"%d000"}', "id", "id", "id").alias("value"),
+    )
+    rows.coalesce(1).write.mode("append").parquet(os.path.join(folder, name))
+
+
+def test_a_script_reads_a_typed_stream_across_a_restart(spark, scratch_dir):
+    from logreel.functions.json_decode import EPOCH_EVENTS
+    from logreel.plans.etl import register_typed_table
+    from logreel.streaming.jobs import start_script
+
+    source, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    script = """
+CREATE OR REPLACE TEMPORARY VIEW users AS SELECT '' AS device, 0 AS user WHERE FALSE;
+CREATE OR REPLACE TEMPORARY VIEW systems AS SELECT '' AS device, '' AS os WHERE FALSE;
+INSERT INTO users SELECT mid_id, user_id * 1.0 FROM typed_stream;
+INSERT INTO TABLE systems SELECT mid_id, os FROM typed_stream;
+"""
+    writers = {s: (lambda rows, i, s=s: rows.write.mode("overwrite").parquet(os.path.join(out, s, f"batch={i}"))) for s in ("users", "systems")}
+    for name, start in (("a", 0), ("b", 5)):
+        _events(spark, source, f"part={name}", start, 7)
+        stream = spark.readStream.schema(SS.LOG_SCHEMA).option("recursiveFileLookup", True).parquet(source)
+        register_typed_table(stream, "typed_stream", EPOCH_EVENTS)
+        for query in start_script(spark, script, writers, os.path.join(scratch_dir, "checkpoints"), {"availableNow": True}):
+            query.awaitTermination()
+    assert sorted(r.user for r in spark.read.parquet(os.path.join(out, "users")).collect()) == list(range(12))
+    assert spark.read.parquet(os.path.join(out, "systems")).where("os = '10'").count() == 12
+
+
+def test_the_console_gets_every_payload(spark, scratch_dir, capsys):
+    from logreel.streaming.jobs import start_console_tail
+
+    _events(spark, scratch_dir, "in", 0, 1500)
+    start_console_tail(SS.stream_archive(spark, os.path.join(scratch_dir, "in")).select("value"), os.path.join(scratch_dir, "c"), {"availableNow": True}).awaitTermination()
+    assert capsys.readouterr().out.count("mid_id") == 1500
+
+
+def test_a_published_log_keeps_its_topics_and_continues_its_offsets(spark, scratch_dir):
+    from logreel.sinks.writers import publish_to_log
+    from logreel.streaming.jobs import start_publish
+
+    source, log = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "log")
+    for start in (0, 10):
+        _events(spark, source, f"part={start}", start, 10)
+        stream = spark.readStream.schema(SS.LOG_SCHEMA).option("recursiveFileLookup", True).parquet(source)
+        messages = stream.select(F.lit("copy").alias("topic"), F.lit(3).alias("partition"), "timestamp", "key", "value", F.col("partition").alias("from"), F.col("offset").alias("place"))
+        start_publish(messages, log, ["from", "place"], os.path.join(scratch_dir, "c"), {"availableNow": True}).awaitTermination()
+    other = spark.range(4).select(F.lit("other").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit("k").alias("key"), F.lit("v").alias("value"))
+    for _ in range(2):
+        publish_to_log(other, log, batch_id=99)
+    rows = spark.read.option("mergeSchema", True).parquet(log)
+    assert [(r.offset, r.key) for r in rows.where("topic = 'copy' AND timestamp IS NOT NULL").orderBy("offset").collect()] == [(i, str(i)) for i in range(20)]
+    assert rows.where("topic = 'other'").count() == 4
+
+
+def test_unreadable_state_stops_the_job(spark, scratch_dir):
+    # A deliberately corrupt file, made for the test.
+    state = os.path.join(scratch_dir, "state")
+    os.makedirs(os.path.join(state, "meta", "batch=0"))
+    with open(os.path.join(state, "meta", "batch=0", "part-0.parquet"), "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        CountWindowState(state).previous(spark, 1, SS.LOG_SCHEMA)
