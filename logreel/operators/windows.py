@@ -9,7 +9,7 @@ window's batch of row writes is then one small group (at most ``n`` rows).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logreel.operators.cells import cell_values, row_key
@@ -18,6 +18,33 @@ from logreel.operators.numbering import DEFAULT_BUCKET_WIDTH, number_rows, offse
 WINDOW_SIZE = 100
 
 
+def with_arrival(records: DataFrame, name: str = "arrival", range_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add the earliest time each record can have reached its log partition.
+
+    A record arrives after all smaller offsets of its partition, whatever its
+    producer's clock says, so its arrival is the latest ``timestamp`` up to its
+    own offset.  The running maximum is taken inside ranges of ``range_width``
+    offsets and carried over from range to range, so no task sorts a whole
+    partition.  Without any timestamp so far, the arrival is the epoch.
+    """
+    place = ["topic", "partition", "_range"]
+    ranged = records.withColumn("_range", F.floor(F.col("offset") / F.lit(range_width)))
+    earlier = Window.partitionBy("topic", "partition").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    tops = ranged.groupBy(*place).agg(F.max("timestamp").alias("_top")).select(*place, F.max("_top").over(earlier).alias("_before"))
+    inside = F.max("timestamp").over(Window.partitionBy(*place).orderBy("offset"))
+    return ranged.withColumn("_inside", inside).join(tops, place).select(
+        *records.columns, F.coalesce(F.greatest("_before", "_inside"), F.timestamp_seconds(F.lit(0))).alias(name)
+    )
+
+
+def arrival_buckets(records: DataFrame, rows: int = DEFAULT_BUCKET_WIDTH) -> list[Column]:
+    """Equal spans of ``arrival``, as many as give ``rows`` records each on average."""
+    at = F.unix_micros("arrival")
+    seen = records.agg(F.count("*").alias("n"), F.min(at).alias("first"), F.max(at).alias("last")).first()
+    span = max(1, ((seen["last"] or 0) - (seen["first"] or 0)) * rows // max(1, seen["n"]))
+    return [F.floor(at / F.lit(span)).cast("bigint")]
+
+
 def assign_windows(
     records: DataFrame,
     n: int = WINDOW_SIZE,

@@ -31,8 +31,9 @@ from logreel.operators import requests as R
 from logreel.operators import seek as S
 from logreel.operators.numbering import DEFAULT_BUCKET_WIDTH, number_rows
 from logreel.operators.publish import assign_offsets, key_partition
-from logreel.operators.windows import assign_windows, window_batches
+from logreel.operators.windows import arrival_buckets, assign_windows, window_batches, with_arrival
 from logreel.plans import etl
+from logreel.plans.bounded import materialize
 from logreel.plans.statements import run_script
 from logreel.schemas import CELL_COLUMNS, EVENT_FIELD_NAMES, LOG_COLUMNS, RECORD_KEY
 from logreel.session import use_utc
@@ -527,12 +528,13 @@ def count_windows(spark: SparkSession, folder: str) -> DataFrame:
 def count_window_arrival_order(spark: SparkSession, folder: str) -> DataFrame:
     """Full windows of 100 ``row_feed`` records in arrival order across partitions.
 
-    Arrival order is the log time of the records, ties broken by partition
-    and offset, so the windows are the same on every run.
+    A record never precedes an earlier offset of its own partition, however
+    late its timestamp is.  Ties are broken by partition and offset, so the
+    windows are the same on every run.
     """
     feed = non_empty(_cell_log(spark, folder)).select(*RECORD_KEY, "timestamp")
-    minute = F.floor(timestamp_to_epoch_ms(F.col("timestamp")) / F.lit(60_000)).cast("bigint")
-    windows = assign_windows(distinct_records(feed), order=["timestamp", "partition", "offset"], buckets=[minute])
+    arrived = materialize(with_arrival(distinct_records(feed)))
+    windows = assign_windows(arrived, order=["arrival", "partition", "offset"], buckets=arrival_buckets(arrived))
     return windows.select(*RECORD_KEY, "timestamp", "window_id", "ordinal")
 
 

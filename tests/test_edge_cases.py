@@ -16,7 +16,7 @@ from logreel.operators import cells as C
 from logreel.operators import requests as R
 from logreel.operators import seek as S
 from logreel.operators.numbering import number_rows
-from logreel.operators.windows import assign_windows, window_batches
+from logreel.operators.windows import arrival_buckets, assign_windows, window_batches, with_arrival
 from logreel.schemas import LOG_SCHEMA
 from logreel.sources.archive import distinct_records
 
@@ -294,3 +294,20 @@ def test_inserts_bind_by_position_whatever_the_names(spark):
     query = spark.sql("SELECT id * 1.5, id AS `a.b`, id AS `a.b` FROM range(2)")
     assert [tuple(r) for r in insert_by_position(query, spark.sql("SELECT 1.0D AS x, 'a' AS y, 1 AS z").schema).collect()] == [(0.0, "0", 0), (1.5, "1", 1)]
     assert plan_script("INSERT INTO TABLE k\nSELECT 1;")[1][0].sink == "k"
+
+
+@pytest.mark.parametrize("width", [1, 2, 100])
+def test_late_records_arrive_after_earlier_offsets(spark, width):
+    log = log_frame(spark, [
+        ("t", 0, 0, 1000, None, "a"), ("t", 0, 1, 5000, None, "b"), ("t", 0, 2, 2000, None, "c"), ("t", 0, 7, 6000, None, "d"),
+        ("t", 1, 0, 3000, None, "e"), ("t", 1, 1, 5000, None, "f"), ("t", 1, 2, 100, None, "g"),
+    ])
+    arrived = with_arrival(log, range_width=width)
+    windows = assign_windows(arrived, 2, ["arrival", "partition", "offset"], arrival_buckets(arrived, width), emit_partial=True)
+    got = sorted((r.window_id, r.ordinal, r.value) for r in windows.collect())
+    assert got == [(0, 0, "a"), (0, 1, "e"), (1, 0, "b"), (1, 1, "c"), (2, 0, "f"), (2, 1, "g"), (3, 0, "d")]
+
+
+def test_arrival_of_an_empty_log(spark):
+    arrived = with_arrival(log_frame(spark, []))
+    assert assign_windows(arrived, 2, ["arrival", "partition", "offset"], arrival_buckets(arrived)).count() == 0
