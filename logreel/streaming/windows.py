@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logreel.operators.numbering import DEFAULT_BUCKET_WIDTH, number_rows
 from logreel.operators.windows import WINDOW_SIZE
+from logreel.plans.bounded import materialize
 from logreel.sinks.writers import read_if_written
 
 
@@ -63,7 +64,7 @@ def windows_for_batch(
     order = order or ["offset", "partition"]
     spark = batch.sparkSession
     held, next_id = state.previous(spark, batch_id, batch.schema)
-    rows = held.withColumn("_seq", F.lit(0)).unionByName(batch.withColumn("_seq", F.lit(1)))
+    rows = materialize(held.withColumn("_seq", F.lit(0)).unionByName(batch.withColumn("_seq", F.lit(1))))
     buckets = [F.col("_seq"), F.floor(F.col(order[0]) / F.lit(DEFAULT_BUCKET_WIDTH)).cast("bigint")]
     numbered = number_rows(rows, ["_seq", *order], buckets, name="_k", total="_total")
     counted = numbered.select("_total").limit(1).collect()
