@@ -86,7 +86,7 @@ def _candidates(docs: DataFrame, key: str, text: str) -> DataFrame:
     t = F.col(text)
     strict = docs.select(key, text, *[spans.alias(f"_{kind}") for kind, spans in strict_spans(t).items()])
     taken = F.concat(*[f"_{kind}" for kind in KINDS])
-    needs = {"email": F.contains(t, F.lit("dot"))}
+    needs = {"email": F.contains(F.lower(t), F.lit("dot"))}
     loose = [_voted(t, S.clear_of(S.matches(t, pattern, needs.get(kind)), taken), kind, 0) for kind, pattern in LOOSE.items()]
     return strict.select(key, F.concat(*[_voted(t, F.col(f"_{kind}"), kind, 1) for kind in KINDS], *loose).alias("spans"))
 
