@@ -25,7 +25,6 @@ ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 KINDS = ["assign", "access", "hex", "random"]
-MAX_SAMPLES = 20_000
 LEAST_SCORE = 15.0
 PRIOR = 20.0
 
@@ -47,7 +46,7 @@ def fit(samples: DataFrame) -> list[float]:
     has seldom, its model falls back on how common the next character is at all.
     """
     pairs = samples.select("is_random", "value", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.char_length("value") - 1))).alias("i")).select("is_random", F.substring("value", F.col("i"), F.lit(2)).alias("pair"))
-    counts = {(r.is_random, r.pair): r["count"] for r in pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).groupBy("is_random", "pair").count().collect()}
+    counts = {(r.is_random, r.pair): r["count"] for r in pairs.groupBy("is_random", "pair").count().where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).collect()}
     logs = []
     for label in (True, False):
         seen = {b: sum(counts.get((label, a + b), 0) for a in ALPHABET) + 1 for b in ALPHABET}
@@ -69,18 +68,15 @@ def randomness(value: Column, ratios: list[float]) -> Column:
     )
 
 
-def labelled_samples(found: DataFrame, key: str = "doc_id", text: str = "text", most: int = MAX_SAMPLES) -> DataFrame:
+def labelled_samples(found: DataFrame, text: str = "text") -> DataFrame:
     """Training samples from documents with base spans: their secrets, and words of documents without any.
 
     Known secrets use few alphabets, so each also gives a random string over
     letters of both cases and digits: its SHA-256 digest in base 64.
-
-    At most ``most`` secrets and the words of at most ``most / 20`` documents,
-    chosen by hash, are taken.
     """
     values = F.concat(F.transform("assign", lambda s: F.regexp_extract(s["value"], ASSIGN, 1)), F.transform("access", lambda s: s["value"]), F.transform("hex", lambda s: s["value"]))
-    secret = found.select(F.explode(values).alias("value")).distinct().orderBy(F.xxhash64("value"), "value").limit(most)
-    clean = found.where((F.size("assign") == 0) & (F.size("access") == 0) & (F.size("hex") == 0)).select(key, text).orderBy(F.xxhash64(key), key).limit(most // 20)
+    secret = found.select(F.explode(values).alias("value")).distinct()
+    clean = found.where((F.size("assign") == 0) & (F.size("access") == 0) & (F.size("hex") == 0)).select(text)
     words = clean.select(F.explode(F.regexp_extract_all(text, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("value"))
     secret = secret.select(F.explode(F.array("value", F.base64(F.unhex(F.sha2("value", 256))))).alias("value"))
     return secret.withColumn("is_random", F.lit(True)).union(words.withColumn("is_random", F.lit(False)))
@@ -97,7 +93,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", ratio
     """
     found = with_base_spans(docs.select(key, text), text)
     if ratios is None:
-        ratios = fit(labelled_samples(found, key, text))
+        ratios = fit(labelled_samples(found, text))
     tokens = F.filter(S.matches(F.col(text), TOKEN), lambda s: randomness(s["value"], ratios) >= LEAST_SCORE)
     base = found.select(key, F.concat(*[S.tagged(F.col(k), k, i) for i, k in enumerate(KINDS[:3])]).alias("base"), tokens.alias("_tokens"))
     more = S.tagged(S.clear_of(F.col("_tokens"), F.col("base")), KINDS[3], 3)
