@@ -398,15 +398,15 @@ SELECT partition, count(*) FROM (SELECT DISTINCT topic, partition, offset FROM f
 
 
 def run_sql_statements(spark: SparkSession, folder: str) -> DataFrame:
-    """Run a SQL script of declarations and inserts; report rows per sink."""
+    """Run a SQL script of declarations and inserts; return every sink's rows as JSON."""
     etl.register_typed_table(_start_log(spark, folder, [START_TOPIC]), "start_log_events", EPOCH_EVENTS)
     _cell_log(spark, folder).createOrReplaceTempView("row_feed_log")
     sinks = run_script(spark, STATEMENTS_SCRIPT)
-    counts = [rows.select(F.lit(name).alias("sink"), F.lit(1).alias("_one")) for name, rows in sinks.items()]
-    out = counts[0]
-    for frame in counts[1:]:
+    written = [rows.select(F.lit(name).alias("sink"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")) for name, rows in sinks.items()]
+    out = written[0]
+    for frame in written[1:]:
         out = out.unionByName(frame)
-    return out.groupBy("sink").agg(F.count("_one").alias("rows"))
+    return out
 
 
 # ---------------------------------------------------------------- replay requests

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from compare import data_dir, spark_rows
@@ -37,6 +38,17 @@ def test_export_and_publish_are_repeatable(spark, scratch_dir):
     assert first == second == spark_rows(msgs)
 
 
+def test_sql_statements_return_the_rows_of_each_sink(spark):
+    folder = data_dir("sf0.001")
+    sizes = {}
+    for r in Q.run_sql_statements(spark, folder).where("sink = 'feed_sizes'").collect():
+        row = json.loads(r.row)
+        sizes[row["partition"]] = row["messages"]
+    feed = spark.read.parquet(os.path.join(folder, "cell_log.parquet")).where("topic = 'row_feed' AND length(value) > 0")
+    want = feed.select("partition", "offset").distinct().groupBy("partition").count().collect()
+    assert sizes == {r["partition"]: r["count"] for r in want}
+
+
 def test_published_offsets_are_consecutive_per_partition(spark):
     msgs = Q.publish_events_to_log(spark, data_dir("sf0.001")).collect()
     by_part = {}
