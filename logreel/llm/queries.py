@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logreel.llm import decontamination, fingerprints, line_dedup, near_duplicates, packing, private_data, secrets, sharding, substring_dedup, toxicity
+from logreel.llm import decontamination, fingerprints, language_id, line_dedup, near_duplicates, packing, private_data, secrets, sharding, substring_dedup, toxicity, whitening
 from logreel.llm.spans import listed
 
 
@@ -87,3 +87,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in one of 16 shards of nearly equal bytes."""
     dealt = sharding.assign_shards(_table(spark, folder, "documents"))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight strongest components of all embeddings, with variance 1."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents; ``held_out`` marks the others."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train(docs.where(~held_out))
+    return language_id.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
