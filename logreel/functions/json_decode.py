@@ -12,9 +12,12 @@ checked against its type:
 * float - a decimal number, as a JSON number or a string holding one;
 * rfc3339 - RFC 3339 text naming an instant.
 
-The payload is parsed once with ``from_json`` into an all-text struct, which
-also accepts quoted numbers, and each field is then validated and cast with
-built-in expressions, so decoding stays in generated JVM code.  A record is
+Payloads whose values are all quoted, nearly all in practice, are parsed once
+with ``from_json`` into an all-text struct, and each field is then validated and
+cast with built-in expressions.  Where a value is an object, an array or a
+number that the parser would write differently, the payload is first rewritten
+into such a quoted form.  That path runs through functions on maps, which keeps
+the code generated for the common one small enough to be compiled.  A record is
 rejected with the first reason that applies: ``malformed``, then
 ``missing field``, then ``bad value``.
 """
@@ -22,6 +25,7 @@ rejected with the first reason that applies: ``malformed``, then
 from __future__ import annotations
 
 import functools
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,13 +41,17 @@ MISSING_FIELD = "missing field"
 BAD_VALUE = "bad value"
 REASON = "reject_reason"
 
-_END = "_end"
 _INTEGER_TEXT = r"^-?[0-9]+\z"
-_DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
-# How the parser writes a bare number with a fraction or exponent, which may differ from the payload.
-_REWRITTEN_TEXT = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
-_EXPONENT_TEXT = r"E-?[0-9]+\z"
+_DECIMAL_TEXT = r"-?[0-9]+(\.[0-9]+)?"
 _CONTAINER_TEXT = r"^[\[{]"
+#: Stands before text that the rewriting must tell from other text; no payload can contain it.
+_MARK = uuid.uuid4().hex
+#: What comes between a key and its value; the quote is not part of a string.
+_BEFORE_VALUE = r'(?<!\\)"([ \t\r\n]*:[ \t\r\n]*)'
+#: A bare number with a fraction or exponent, text or a value that begins with a bracket, or space beside a quote, which may hide these.
+_UNUSUAL = r'"(?:[ \t\r\n]|:(?:[ \t\r\n]|-?[0-9]+[.eE]|"?[\[{]))'
+_BARE_NUMBER = _BEFORE_VALUE + r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n,}])"
+_BRACKET_TEXT = _BEFORE_VALUE + r'"(?=[\[{])'
 
 _SQL_TYPES = {
     "text": T.StringType(),
@@ -90,36 +98,45 @@ def _json_kind(parsed: Column, name: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
 
 
-def _after_key(name: str, pattern: str) -> str:
-    return f'"{name}"[ \\t\\r\\n]*:[ \\t\\r\\n]*{pattern}'
+def _whole(value: Column, kind: T.DataType) -> Column:
+    """``value`` parsed as the first of two elements of an array; ``kind`` is a struct or map that can hold ``_MARK``.
+
+    Only the second element sets ``_MARK``, so text behind the value's end breaks
+    the array or moves that element.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_MARK}":"1"}}]')), T.ArrayType(kind), options)
 
 
-def _is_container(parsed: Column, name: str, text: Column, value: Column) -> Column:
-    """Whether the field held an object or array.
+def _parse(log: DataFrame, columns: list[str], names: list[str], form: Column | None = None) -> DataFrame:
+    """``columns``, with ``value`` among them, and ``_j``: the payload's fields as text, or NULL if it is not one JSON object.
 
-    ``parsed`` is the payload as a variant; it is NULL where a key repeats,
-    and the payload's own text then decides.
+    ``form`` is the payload in the form to parse, if not as it is.
     """
-    kind = _json_kind(parsed, name)
-    held = F.when(parsed.isNotNull(), kind.startswith("OBJECT") | kind.startswith("ARRAY")).otherwise(value.rlike(_after_key(name, r"[\[{]")))
-    return F.when(text.rlike(_CONTAINER_TEXT), held).otherwise(F.lit(False))
+    both = _whole(F.col("value") if form is None else form, T.StructType([T.StructField(n, T.StringType()) for n in [*names, _MARK]]))
+    whole = (F.size("_both") == 2) & (F.col("_both")[1][_MARK] == "1") & _is_object(F.col("value"))
+    return log.select(*columns, both.alias("_both")).select(*columns, F.when(whole, F.col("_both")[0]).alias("_j"))
 
 
-def _is_bare(parsed: Column, name: str, value: Column) -> Column:
-    """Whether the field held a number outside quotes."""
-    return F.when(parsed.isNotNull(), _json_kind(parsed, name) != "STRING").otherwise(value.rlike(_after_key(name, "-?[0-9]")))
+def _quoted(value: Column, fields: tuple[tuple[str, str], ...]) -> Column:
+    """An unusual payload in quoted form, or NULL if it is not one JSON object.
 
+    Numbers become text as written, marked where a field takes them with an
+    exponent.  If a declared field holds an object or array, the form is an object
+    of which only the key ``_MARK`` is set.
+    """
+    marked = F.regexp_replace(F.regexp_replace(value, _BARE_NUMBER, f'"$1"{_MARK}$2"'), _BRACKET_TEXT, f'"$1"{_MARK}')
+    both = _whole(marked, T.MapType(T.StringType(), T.StringType()))
+    declared, floats = [n for n, _ in fields], [n for n, k in fields if k == "float"]
+    plain = lambda k, v: F.when(k.isin(floats), v).otherwise(F.replace(v, F.lit(_MARK), F.lit("")))
 
-def _parse(log: DataFrame, columns: list[str], names: list[str]) -> DataFrame:
-    """``columns`` and ``_j``: the payload's fields as text, or NULL if it is not one JSON object.
+    def rewritten(own: Column) -> Column:
+        held = F.exists(F.map_entries(own), lambda e: e["key"].isin(declared) & e["value"].rlike(_CONTAINER_TEXT))
+        return F.when(held, F.lit(f'{{"{_MARK}":"1"}}')).otherwise(F.to_json(F.transform_values(own, plain)))
 
-    The payload is parsed as the first of two elements of an array, so text
-    behind its end breaks the array or adds an element.
-    """
-    raw = T.ArrayType(T.StructType([T.StructField(n, T.StringType()) for n in [*names, _END]]))
-    both = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(f',{{"{_END}":"1"}}]')), raw, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    whole = (F.size("_both") == 2) & (F.col("_both")[1][_END] == "1") & _is_object(F.col("value"))
-    return log.select(*columns, both.alias("_both")).select(*columns, F.when(whole, F.col("_both")[0]).alias("_j"))
+    # The array is handed on as an element, so it is parsed once for all that is asked of it.
+    whole = F.filter(F.array(both), lambda b: (F.size(b) == 2) & (b[1][_MARK] == "1"))
+    return F.get(F.transform(whole, lambda b: rewritten(b[0])), F.lit(0))
 
 
 def _is_object(value: Column) -> Column:
@@ -128,31 +145,18 @@ def _is_object(value: Column) -> Column:
     return body.startswith("{") & body.endswith("}")
 
 
-def _typed(parsed: Column, name: str, kind: str, text: Column, value: Column) -> tuple[Column, Column]:
-    """``(typed value, bad flag)`` for one field given its decoded text."""
-    if kind == "text":
-        literal = F.regexp_extract(value, _after_key(name, r"(-?[0-9][0-9.eE+-]*)"), 1)
-        as_written = F.when(_rewritten(text) & _is_bare(parsed, name, value) & (literal != ""), literal).otherwise(text)
-        return as_written, text.isNotNull() & _is_container(parsed, name, text, value)
+def _typed(kind: str, text: Column) -> Column:
+    """The typed value of a field that takes no free text; NULL where its text is not valid."""
     if kind in ("int", "bigint"):
-        cast = F.when(text.rlike(_INTEGER_TEXT), text.try_cast(_SQL_TYPES[kind]))
-        return cast, text.isNotNull() & cast.isNull()
+        return F.when(text.rlike(_INTEGER_TEXT), text.try_cast(_SQL_TYPES[kind]))
     if kind == "float":
-        as_float = text.try_cast(T.FloatType())
-        finite = ~F.isnan(as_float) & (F.abs(as_float) < F.lit(float("inf")))
-        decimal = text.rlike(_DECIMAL_TEXT) | (text.rlike(_EXPONENT_TEXT) & _is_bare(parsed, name, value))
-        cast = F.when(decimal & finite, as_float)
-        return cast, text.isNotNull() & cast.isNull()
+        as_float = F.replace(text, F.lit(_MARK), F.lit("")).try_cast(T.FloatType())
+        return F.when(text.rlike(rf"^({_DECIMAL_TEXT}|{_MARK}.*)\z") & (F.abs(as_float) < F.lit(float("inf"))), as_float)
     if kind == "rfc3339":
-        ts = rfc3339_to_timestamp(text)
-        return ts, text.isNotNull() & ts.isNull()
+        return rfc3339_to_timestamp(text)
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def _rewritten(text: Column) -> Column:
-    return text.rlike(_REWRITTEN_TEXT) & (text.contains(".") | text.contains("E"))
-
-
 def _any(flags: list[Column]) -> Column:
     return functools.reduce(lambda a, b: a | b, flags, F.lit(False))
 
@@ -170,29 +174,18 @@ def decode_events(log: DataFrame, layout: EventLayout, keep: list[str] | None =
     :func:`rejected` to split them.
     """
     keep = list(log.columns) if keep is None else keep
-    carried = keep if "value" in keep else [*keep, "value"]
-    parsed = _parse(log, carried, layout.names)
-    # Containers in text fields and numbers that the parser rewrites are rare: parse
-    # those payloads again as variants (once per row) to learn the JSON types.
-    suspicious = _any([
-        F.col(f"_j.{n}").rlike(_CONTAINER_TEXT) | _rewritten(F.col(f"_j.{n}")) if k == "text" else F.col(f"_j.{n}").rlike(_EXPONENT_TEXT)
-        for n, k in layout.fields if k in ("text", "float")
-    ])
-    parsed = parsed.select("*", F.when(suspicious, F.try_parse_json(F.col("value"))).alias("_v"))
-    src = F.col("value")
-    typed, bad = [], []
-    for name, kind in layout.fields:
-        v, b = _typed(F.col("_v"), name, kind, F.col(f"_j.{name}"), src)
-        typed.append(v.cast(_SQL_TYPES[kind]).alias(name))
-        bad.append(b)
-    malformed = F.col("_j").isNull()
-    any_bad = _any([F.coalesce(b, F.lit(False)) for b in bad])
-    reason = F.when(malformed, F.lit(MALFORMED))
+    value = F.col("value")
+    form = F.when(value.rlike(_UNUSUAL), _quoted(value, layout.fields)).otherwise(value)
+    parsed = _parse(log, [*keep, *(["value"] if "value" not in keep else [])], layout.names, form)
+    field = {n: F.col(f"_j.{n}") for n in layout.names}
+    typed = {n: field[n] if k == "text" else _typed(k, field[n]) for n, k in layout.fields}
+    bad = F.col(f"_j.{_MARK}").isNotNull() | _any([field[n].isNotNull() & typed[n].isNull() for n, k in layout.fields if k != "text"])
+    reason = F.when(F.col("_j").isNull(), F.lit(MALFORMED))
     if layout.require_all_keys:
-        some_null = _any([F.col(f"_j.{n}").isNull() for n in layout.names])
-        reason = reason.when(some_null & _missing_keys(src, layout.names), F.lit(MISSING_FIELD))
-    reason = reason.when(any_bad, F.lit(BAD_VALUE))
-    return parsed.select(*keep, *typed, reason.alias(REASON))
+        some_null = _any([field[n].isNull() for n in layout.names])
+        reason = reason.when(some_null & _missing_keys(value, layout.names), F.lit(MISSING_FIELD))
+    reason = reason.when(bad, F.lit(BAD_VALUE))
+    return parsed.select(*keep, *[typed[n].cast(_SQL_TYPES[k]).alias(n) for n, k in layout.fields], reason.alias(REASON))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

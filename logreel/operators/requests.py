@@ -26,14 +26,19 @@ BAD_END = "bad end"
 EMPTY_RANGE = "empty range"
 
 
+#: IANA names that the JVM lacks, and the zones they stand for.
+LINKED_ZONES = {"EST": "America/Panama", "HST": "Pacific/Honolulu", "MST": "America/Phoenix", "ROC": "Asia/Taipei"}
+
+
 def zone_ids(spark: SparkSession) -> DataFrame:
-    """The region zone ids the JVM's time-zone database knows, one per row.
+    """IANA region ids (``zone_id``) and the zone by whose rules Spark converts each (``rules``).
 
-    Spark converts instants with the JVM's rules, so this is the exact set
-    of zone names it can apply.
+    Spark uses the JVM's time-zone database, which also has names of its own
+    (``SystemV/...``); these are left out.
     """
-    ids = sorted(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
-    return spark.createDataFrame([(z,) for z in ids], "zone_id string")
+    known = spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
+    ids = {z: z for z in known if not z.startswith("SystemV/")} | LINKED_ZONES
+    return spark.createDataFrame(sorted(ids.items()), "zone_id string, rules string")
 
 
 def resolve_bounds(requests: DataFrame, zones: DataFrame) -> DataFrame:
@@ -44,10 +49,10 @@ def resolve_bounds(requests: DataFrame, zones: DataFrame) -> DataFrame:
     ``bad zone``, ``bad start``, ``bad end``, ``empty range`` (end before
     start) that applies, else ``ok``.  Session time zone must be UTC.
     """
-    known = F.broadcast(zones.select(F.col("zone_id").alias("_zone"), F.lit(True).alias("_known")))
+    known = F.broadcast(zones.select(F.col("zone_id").alias("_zone"), F.col("rules").alias("_rules")))
     r = requests.join(known, requests["zone"] == known["_zone"], "left")
-    zone_ok = F.col("zone").isNull() | F.coalesce(F.col("_known"), F.lit(False))
-    zone = F.coalesce(F.col("zone"), F.lit("UTC"))
+    zone_ok = F.col("zone").isNull() | F.col("_rules").isNotNull()
+    zone = F.coalesce(F.col("_rules"), F.lit("UTC"))
     start, start_ok = wall_clock_in_zone(F.col("start_local"), zone, zone_ok)
     open_end = F.col("end_local").isNull() | (F.col("end_local") == F.lit("0"))
     end, end_ok = wall_clock_in_zone(F.col("end_local"), zone, zone_ok)

@@ -39,13 +39,8 @@ def offsets_for_timestamp(log: DataFrame, t) -> DataFrame:
     of the partition qualifies.  Copies of a record agree, so they do not
     change the result and need not be removed first.
     """
-    ts = F.col("timestamp")
-    first = F.min(F.when(ts >= _instant(t), F.struct(F.col("offset"), ts)))
-    return (
-        log.groupBy("topic", "partition")
-        .agg(first.alias("_first"))
-        .select("topic", "partition", F.col("_first.offset").alias("offset"), F.col("_first.timestamp").alias("timestamp"))
-    )
+    found = F.when(F.col("timestamp") >= _instant(t), F.col("offset"))
+    return log.groupBy("topic", "partition").agg(F.min(found).alias("offset"), F.min_by("timestamp", found).alias("timestamp"))
 
 
 def start_positions(offsets: DataFrame) -> DataFrame:

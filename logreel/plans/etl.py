@@ -1,7 +1,6 @@
 """Event loads: JSON topic -> typed table -> projection -> relational sink rows.
 
-The load declares the topic as a named, typed table (a temp view over the
-decoded records), registers the milliseconds-to-time SQL function, selects
+The load reads the topic as a typed table, registers the milliseconds-to-time SQL function, selects
 device id, user id and event time in SQL, and binds the result to the sink's
 columns by position, as ``INSERT INTO sink SELECT ...`` does.  Rejected
 records go to a quarantine frame with their reason.
@@ -68,18 +67,25 @@ def insert_by_position(df: DataFrame, sink: T.StructType) -> DataFrame:
     return placed.select(*[F.col(f"_{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(sink.fields)])
 
 
-def _keyed_sql(spark: SparkSession, table: str, select: str) -> DataFrame:
-    return spark.sql(f"SELECT {select} FROM {table}")
+def sink_rows(spark: SparkSession, log: DataFrame, layout: EventLayout, keep: list[str] | None = None) -> DataFrame:
+    """One row per accepted record: ``keep`` (none by default), then ``mid_id, user_id, event_time_test``.
+
+    Copies are removed last, when only the record key and these columns are left.
+    """
+    keep = keep or []
+    own = list(dict.fromkeys([*RECORD_KEY, *keep]))
+    events = accepted(decode_events(log.select(*own, "value"), layout, keep=own))
+    time = f"{register_ms_to_time(spark)}(app_time)" if dict(layout.fields)["app_time"] == "bigint" else "app_time"
+    rows = distinct_records(spark.sql(f"SELECT {', '.join(own)}, mid_id, user_id, {time} FROM {{events}}", events=events))
+    placed = insert_by_position(rows, T.StructType([*[rows.schema[c] for c in own], *SINK_SCHEMA.fields]))
+    return placed.select(*keep, *SINK_SCHEMA.names)
 
 
-def epoch_sink_rows(spark: SparkSession, log: DataFrame, table: str = "app_start_events") -> DataFrame:
+def epoch_sink_rows(spark: SparkSession, log: DataFrame) -> DataFrame:
     """Sink rows of the epoch-millisecond topic: mid_id, user_id, event_time_test."""
-    register_typed_table(log, table, EPOCH_EVENTS)
-    fn = register_ms_to_time(spark)
-    return insert_by_position(_keyed_sql(spark, table, f"mid_id, user_id, {fn}(app_time)"), SINK_SCHEMA)
+    return sink_rows(spark, log, EPOCH_EVENTS)
 
 
-def iso_sink_rows(spark: SparkSession, log: DataFrame, table: str = "app_start_v2_events", strict: bool = False) -> DataFrame:
+def iso_sink_rows(spark: SparkSession, log: DataFrame, strict: bool = False) -> DataFrame:
     """Sink rows of the ISO-time topic, read leniently (16 fields) or strictly (17)."""
-    register_typed_table(log, table, STRICT_ISO_EVENTS if strict else ISO_DECLARED_EVENTS)
-    return insert_by_position(_keyed_sql(spark, table, "mid_id, user_id, app_time"), SINK_SCHEMA)
+    return sink_rows(spark, log, STRICT_ISO_EVENTS if strict else ISO_DECLARED_EVENTS)

@@ -30,11 +30,7 @@ def load_events_to_jdbc(
     batch_size: int = W.DEFAULT_JDBC_BATCH,
 ) -> None:
     """Append decoded events to a relational table; write rejects to a quarantine folder."""
-    if dict(layout.fields).get("app_time") == "bigint":
-        rows = etl.epoch_sink_rows(spark, log)
-    else:
-        rows = etl.iso_sink_rows(spark, log, strict=layout.require_all_keys)
-    W.append_jdbc(rows, url, table, properties, batch_size)
+    W.append_jdbc(etl.sink_rows(spark, log, layout), url, table, properties, batch_size)
     etl.quarantine(log, layout).write.mode("overwrite").parquet(quarantine_path)
 
 

@@ -35,7 +35,7 @@ from logreel.operators.windows import arrival_buckets, assign_windows, window_ba
 from logreel.plans import etl
 from logreel.plans.bounded import materialize
 from logreel.plans.statements import run_script
-from logreel.schemas import CELL_COLUMNS, EVENT_FIELD_NAMES, LOG_COLUMNS, RECORD_KEY
+from logreel.schemas import CELL_COLUMNS, EVENT_FIELD_NAMES, LOG_COLUMNS, RECORD_KEY, SINK_SCHEMA
 from logreel.session import use_utc
 from logreel.sources.archive import distinct_records, non_empty, read_log, read_logs
 
@@ -314,7 +314,7 @@ def etl_strict_to_jdbc(spark: SparkSession, folder: str) -> DataFrame:
     log = _start_log(spark, folder, [ISO_TOPIC])
     commits = spark.read.parquet(_table(folder, "group_offsets"))
     starts = G.group_start_positions(commits, log, STRICT_GROUP, ISO_TOPIC)
-    return etl.iso_sink_rows(spark, S.read_from_offsets(log, starts), "app_start_v2_strict", strict=True)
+    return etl.iso_sink_rows(spark, S.read_from_offsets(log, starts), strict=True)
 
 
 # A job written only as SQL: the ISO-time source, the sink, one insert.
@@ -438,24 +438,16 @@ def offsets_for_requested_windows(spark: SparkSession, folder: str) -> DataFrame
 def replay_requested_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The records of every valid request's window, tagged with the request."""
     positions, logs = _request_positions(spark, folder)
-    served = R.serve(positions, logs)
-    return distinct_records(served)
+    return R.serve(positions, _records(logs))
 
 
 def backfill_requested_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Sink rows for every valid request on an app-start topic."""
     positions, logs = _request_positions(spark, folder)
     positions = positions.where(F.col("topic").isin(START_TOPIC, ISO_TOPIC))
-    served = R.serve(positions, logs.where(F.col("topic").isin(START_TOPIC, ISO_TOPIC)))
-    keep = ["request_id", *RECORD_KEY]
-    out = []
-    for topic, layout, ms in ((START_TOPIC, EPOCH_EVENTS, True), (ISO_TOPIC, ISO_DECLARED_EVENTS, False)):
-        part = served.where(F.col("topic") == topic).select(*keep, "value")
-        decoded = etl.accepted(etl.decode_events(part, layout, keep=keep))
-        when = F.timestamp_millis(F.col("app_time")) if ms else F.col("app_time")
-        out.append(decoded.select(*keep, "mid_id", "user_id", when.alias("event_time_test")))
-    rows = distinct_records(out[0].unionByName(out[1]))
-    return rows.select("request_id", "mid_id", "user_id", "event_time_test")
+    keep = [*RECORD_KEY, "timestamp"]
+    epoch, iso = (etl.sink_rows(spark, logs.where(F.col("topic") == topic), layout, keep) for topic, layout in ((START_TOPIC, EPOCH_EVENTS), (ISO_TOPIC, ISO_DECLARED_EVENTS)))
+    return R.serve(positions, epoch.unionByName(iso)).select("request_id", *SINK_SCHEMA.names)
 
 
 # ---------------------------------------------------------------- wide-column load
@@ -480,14 +472,12 @@ def row_keys_of_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def explode_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell write of every ``row_feed`` message."""
-    feed = C.with_fields(non_empty(_cell_log(spark, folder)).select(*RECORD_KEY, "value"))
-    return distinct_records(C.explode_cells(feed, RECORD_KEY))
+    return C.explode_cells(_messages(spark, folder), RECORD_KEY)
 
 
 def fixed_two_cells(spark: SparkSession, folder: str) -> DataFrame:
     """``column0`` and ``column1`` of every ``row_feed`` message with four or more fields."""
-    feed = C.with_fields(non_empty(_cell_log(spark, folder)).select(*RECORD_KEY, "value"))
-    return distinct_records(C.fixed_two_cells(feed, RECORD_KEY))
+    return C.fixed_two_cells(_messages(spark, folder), RECORD_KEY)
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,6 @@ def start_event_load(
     write_rejects: BatchWriter | None,
     checkpoint: str,
     trigger: dict | None = None,
-    table: str = "start_log_events",
 ) -> StreamingQuery:
     """Decode each micro-batch, append sink rows, quarantine rejected records.
 
@@ -51,11 +50,7 @@ def start_event_load(
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            if layout.names and dict(layout.fields).get("app_time") == "bigint":
-                rows = etl.epoch_sink_rows(spark, batch, table)
-            else:
-                rows = etl.iso_sink_rows(spark, batch, table, strict=layout.require_all_keys)
-            write_rows(rows, batch_id)
+            write_rows(etl.sink_rows(spark, batch, layout), batch_id)
             if write_rejects is not None:
                 write_rejects(etl.quarantine(batch, layout), batch_id)
         finally:

@@ -218,6 +218,11 @@ def test_wall_clock_bounds(spark):
             (6, "t", "2025-03-05 00:00:00", "2025-03-04 00:00:00", None),
             (7, "t", "2025-03-05 00:00:00 ", None, None),
             (8, "t", "2025-03-05 00:00:00", "2025/03/06 00:00", None),
+            (9, "t", "2025-03-05 00:00:00", None, "EST"),
+            (10, "t", "2025-03-05 00:00:00", None, "MST"),
+            (11, "t", "2025-03-05 00:00:00", None, "HST"),
+            (12, "t", "2025-03-05 00:00:00", None, "ROC"),
+            (13, "t", "2025-03-05 00:00:00", None, "SystemV/EST5"),
         ],
         "request_id long, topic string, start_local string, end_local string, zone string",
     )
@@ -230,6 +235,8 @@ def test_wall_clock_bounds(spark):
     assert got[6].status == R.EMPTY_RANGE
     assert got[7].status == R.BAD_START
     assert got[8].status == R.BAD_END
+    assert [got[i].start_time for i in (9, 10, 11)] == [datetime(2025, 3, 5, h) for h in (5, 7, 10)]
+    assert got[12].start_time == datetime(2025, 3, 4, 16) and got[13].status == R.BAD_ZONE
     assert local_to_instant("2025-03-10 10:26:00", "Asia/Shanghai") == datetime(2025, 3, 10, 2, 26, tzinfo=timezone.utc)
     with pytest.raises(ValueError):
         local_to_instant("2025-03-09 02:30:00", "America/New_York")
@@ -258,7 +265,7 @@ SELECT 'unterminated tail'
 
 # The payloads below are deliberately odd or broken; they are made up for the test.
 def test_payloads_must_be_exactly_one_json_object(spark):
-    bad = ['{"mid_id":"a"} {"mid_id":"b"}', '{"mid_id":"a"}}', '{"mid_id":"a"},{"mid_id":"b"}', "{'mid_id':'a'}", '{"lat":NaN}', "[1]", "ping", "", None]
+    bad = ['{"mid_id":"a"},{"_end":"1"}] {}', '{"lat":1.5},{"_end":"1"}] {}', '{"lat":1.5} {}', '{"lat":01.5}', '{"lat":1.}', '{"lat":1.5', '{"mid_id":"a"} {"mid_id":"b"}', '{"mid_id":"a"}}', '{"mid_id":"a"},{"mid_id":"b"}', "{'mid_id':'a'}", '{"lat":NaN}', "[1]", "ping", "", None]
     good = [' {"mid_id":"a"}\n', "{}", '{"mid_id":"a","mid_id":"b"}']
     rows = [("t", 0, i, v) for i, v in enumerate(bad + good)]
     got = J.decode_events(spark.createDataFrame(rows, "topic string, partition int, offset long, value string"), J.EPOCH_EVENTS).orderBy("offset").collect()
@@ -268,6 +275,9 @@ def test_payloads_must_be_exactly_one_json_object(spark):
 def test_numbers_are_read_as_written(spark):
     cases = [
         ('{"lat":0.0005}', "lat", 0.0005), ('{"lat":12345678.5}', "lat", 12345678.0), ('{"os":1.50}', "os", "1.50"), ('{"os":1e3}', "os", "1e3"), ('{"os":"1.50"}', "os", "1.50"),
+        ('{"x":{"mid_id":7.50},"mid_id":1.5}', "mid_id", "1.5"), ('{"mid_id": 7.50 ,"x":[1.5,{"mid_id":2}]}', "mid_id", "7.50"), ('{"os":"say \\"a\\": 5.0, b"}', "os", 'say "a": 5.0, b'),
+        ('{"os":"[1] \\u00e9","lat":1.5}', "os", "[1] é"), ('{"os":"{\\"a\\":1.0}"}', "os", '{"a":1.0}'), ('{"lat":5e-4}', "lat", 0.0005), ('{"os":true,"lng":1.50}', "os", "true"), ('{"os":1.5,"os":2.50}', "os", "2.50"),
+        ('{"os":null,"lat":0.5}', "lat", 0.5), ('{"ext":{"a":[1]},"os":""}', "os", ""), ('{"os":[1]}', None, None), ('{"lat":[1.5]}', None, None), ('{"lat":"[1.5]"}', None, None), ('{"lat":1e999}', None, None), ('{"user_id":1.0}', None, None),
         ('{"user_id":"12\\n"}', None, None), ('{"lat":"5.0E-4"}', None, None), ('{"os":{"a":1},"lang":"x","lang":"y"}', None, None),
     ]
     rows = [("t", 0, i, c[0]) for i, c in enumerate(cases)]

@@ -40,3 +40,21 @@ def test_decoding_reads_only_needed_columns(spark):
     plan = plan_of(Q.etl_json_to_jdbc(spark, data_dir("sf0.001")))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("key:" not in s and "timestamp:" not in s for s in schemas), schemas
+
+
+@pytest.mark.parametrize("name", ["decode_events_lenient", "decode_events_strict", "etl_json_to_jdbc"])
+def test_decoding_code_is_small_enough_to_be_compiled(spark, name):
+    """The JVM only compiles methods of up to 8,000 bytes; larger ones stay interpreted."""
+    frame = getattr(Q, name)(spark, data_dir("sf0.001"))
+    frame.createOrReplaceTempView("decoding")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = spark.sql("EXPLAIN CODEGEN SELECT * FROM decoding").first()[0]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_seek_positions_need_no_sort(spark):
+    assert "SortAggregate" not in plan_of(Q.offsets_for_timestamp(spark, data_dir("sf0.001")))
