@@ -87,10 +87,10 @@ EPOCH_EVENTS = EventLayout(tuple((n, _kind(t)) for n, t in EVENT_FIELDS))
 ISO_DECLARED_EVENTS = EventLayout(
     tuple((n, "rfc3339" if n == "app_time" else _kind(t)) for n, t in EVENT_FIELDS if n != "gmail")
 )
+# All 17 fields with app_time as RFC 3339 text, missing keys allowed.
+ISO_EVENTS = EventLayout(tuple((n, "rfc3339" if n == "app_time" else _kind(t)) for n, t in EVENT_FIELDS))
 # app_start_v2 read strictly: all 17 keys must be present, app_time as RFC 3339 text.
-STRICT_ISO_EVENTS = EventLayout(
-    tuple((n, "rfc3339" if n == "app_time" else _kind(t)) for n, t in EVENT_FIELDS), require_all_keys=True
-)
+STRICT_ISO_EVENTS = EventLayout(ISO_EVENTS.fields, require_all_keys=True)
 
 
 def _json_kind(parsed: Column, name: str) -> Column:

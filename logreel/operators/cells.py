@@ -114,6 +114,20 @@ def upsert(store: DataFrame, writes: DataFrame, order: list[str]) -> DataFrame:
     return new.unionByName(old).groupBy(*CELL_KEY).agg(F.max_by("value", "_o").alias("value"))
 
 
+def merge_loads(store: DataFrame, writes: DataFrame) -> DataFrame:
+    """The table's content with one version per cell, after windowed ``writes`` (``window_id``, ``ordinal``).
+
+    A written cell has its last write and that window's id as version, however
+    high its stored versions are; merging the same writes again changes nothing.
+    Every other cell keeps its highest version.
+    """
+    order = lambda loaded, first, second: F.struct(F.lit(loaded).alias("loaded"), first.cast("bigint").alias("first"), second.cast("bigint").alias("second")).alias("_o")
+    new = writes.select(*CELL_KEY, "value", F.col("window_id").alias("version"), order(1, F.col("window_id"), F.col("ordinal")))
+    old = store.select(*CELL_KEY, "value", "version", order(0, F.col("version"), F.lit(0)))
+    last = new.unionByName(old).groupBy(*CELL_KEY).agg(F.max_by(F.struct("value", "version"), "_o").alias("_c"))
+    return last.select(*CELL_KEY, "_c.value", "_c.version")
+
+
 def wide_rows(cells: DataFrame) -> DataFrame:
     """Each row as one map from ``family:qualifier`` to value, with its width."""
     entry = F.struct(F.concat("family", F.lit(":"), "qualifier"), F.col("value"))

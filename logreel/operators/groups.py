@@ -9,14 +9,16 @@ per-partition bounds of the log, never over the log joined with itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logreel.operators.seek import _instant
-from logreel.plans.bounded import join_small
 from logreel.sources.archive import distinct_records
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
+#: Offsets, and time, that one task counts or searches through for one partition.
+OFFSET_RANGE = 1 << 16
+TIME_RANGE = "hour"
 
 
 def latest_commits(group_offsets: DataFrame, at=None) -> DataFrame:
@@ -65,25 +67,75 @@ def resume_positions(group_offsets: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def records_below(points: DataFrame, records: DataFrame, width: int = OFFSET_RANGE) -> DataFrame:
+    """How many of ``records`` lie below each ``topic, partition, offset`` of ``points``, as ``below``.
+
+    Records are distinct.  Each range of ``width`` offsets is counted on its own,
+    and the sums of earlier ranges are added, so the work is one pass over the
+    records whatever the number of points.
+    """
+    place = ["topic", "partition"]
+    asked = points.select(*place, "offset").distinct().withColumn("_n", F.lit(0))
+    both = asked.unionByName(records.select(*place, "offset", F.lit(1).alias("_n"))).withColumn("_range", F.floor(F.col("offset") / width))
+    # A point sorts before a record at the same offset, so the record is not below it.
+    inside = both.withColumn("_inside", F.sum("_n").over(Window.partitionBy(*place, "_range").orderBy("offset", "_n").rowsBetween(Window.unboundedPreceding, 0)))
+    sizes = both.groupBy(*place, "_range").agg(F.sum("_n").alias("_size"))
+    earlier = Window.partitionBy(*place).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*place, "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    return inside.where("_n = 0").join(starts, [*place, "_range"]).select(*place, "offset", (F.col("_start") + F.col("_inside")).alias("below"))
+
+
 def pending_records(positions: DataFrame, log: DataFrame) -> DataFrame:
     """How many distinct records lie at or above each position's ``start_offset``.
 
-    The log is reduced to distinct record keys first (a shuffle of three
-    narrow columns), then probed against the broadcast positions; counting
-    happens map-side, so the only rows shuffled afterwards are one per
-    position and task.  Positions past the last record count 0.
+    Positions past the last record count 0.
     """
     records = distinct_records(log.select("topic", "partition", "offset"))
-    pos = positions.select(*GROUP_PARTITION, "start_offset")
-    hits = (
-        join_small(records, pos, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("start_offset"))
-        .groupBy(*GROUP_PARTITION)
-        .agg(F.count(F.lit(1)).alias("pending"))
-    )
-    return positions.join(hits, GROUP_PARTITION, "left").select(
-        *GROUP_PARTITION, "start_offset", F.coalesce(F.col("pending"), F.lit(0)).cast("bigint").alias("pending")
-    )
+    total = records.groupBy("topic", "partition").agg(F.count("*").alias("_all"))
+    place = ["topic", "partition", "start_offset"]
+    below = records_below(positions.withColumnRenamed("start_offset", "offset"), records).withColumnRenamed("offset", "start_offset")
+    return positions.join(below, place).join(total, ["topic", "partition"]).select(*GROUP_PARTITION, "start_offset", (F.col("_all") - F.col("below")).alias("pending"))
+
+
+def log_ends(times: DataFrame, records: DataFrame, span: str = TIME_RANGE) -> DataFrame:
+    """Where each partition's log ended at some times: the first offset stamped later, or the last plus one.
+
+    ``times`` has ``topic, partition, time``; ``records`` also ``timestamp``.
+    Returns distinct times with ``end_offset``, for archived partitions only.
+    Late records make offsets and times run apart, so the smallest offset is
+    looked up over everything stamped later: inside the time's own span record by
+    record, beyond it from one value per span.
+    """
+    place = ["topic", "partition"]
+    asked = times.select(*place, F.col("time").alias("_time"), F.lit(None).cast("bigint").alias("offset")).distinct()
+    both = asked.unionByName(records.select(*place, F.col("timestamp").alias("_time"), "offset")).withColumn("_range", F.date_trunc(span, "_time"))
+    # From the latest back; a time sorts before records of the same instant, which are not later.
+    later = Window.partitionBy(*place, "_range").orderBy(F.desc("_time"), F.col("offset").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    inside = both.withColumn("_inside", F.min("offset").over(later)).where("offset IS NULL")
+    least = both.groupBy(*place, "_range").agg(F.min("offset").alias("_least"), F.max("offset").alias("_most"))
+    after = Window.partitionBy(*place).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = least.select(*place, "_range", F.min("_least").over(after).alias("_after"), (F.max("_most").over(Window.partitionBy(*place)) + 1).alias("_end"))
+    found = F.coalesce(F.least("_inside", "_after"), F.col("_end"))
+    return inside.join(ends, [*place, "_range"]).where("_end IS NOT NULL").select(*place, F.col("_time").alias("time"), found.alias("end_offset"))
+
+
+def lag_history(group_offsets: DataFrame, log: DataFrame) -> DataFrame:
+    """How many records each group was behind the end of its log at every commit.
+
+    Adds ``end_offset`` and ``lag`` to the distinct commits of archived
+    partitions.  Commits below the first record count from there; commits at or
+    past the end have lag 0.
+    """
+    records = distinct_records(log.select("topic", "partition", "offset", "timestamp"))
+    commits = group_offsets.select(*GROUP_PARTITION, "commit_time", "committed_offset").distinct()
+    ends = log_ends(commits.withColumnRenamed("commit_time", "time"), records).withColumnRenamed("time", "commit_time")
+    ended = commits.join(ends, ["topic", "partition", "commit_time"])
+    points = ended.select("topic", "partition", F.explode(F.array("committed_offset", "end_offset")).alias("offset"))
+    below = records_below(points, records)
+    at = lambda column: below.select("topic", "partition", F.col("offset").alias(column), F.col("below").alias(f"_{column}"))
+    counted = ended.join(at("committed_offset"), ["topic", "partition", "committed_offset"]).join(at("end_offset"), ["topic", "partition", "end_offset"])
+    lag = F.greatest(F.col("_end_offset") - F.col("_committed_offset"), F.lit(0))
+    return counted.select(*GROUP_PARTITION, "commit_time", "committed_offset", "end_offset", lag.alias("lag"))
 
 
 def group_start_positions(group_offsets: DataFrame, log: DataFrame, group_id: str, topic: str) -> DataFrame:

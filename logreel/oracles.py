@@ -401,7 +401,78 @@ WHERE k < (n // 100) * 100
 """))
 
 
+# ---------------------------------------------------------------- groups and devices over time
+
+GROUP_LAG_HISTORY = """
+WITH recs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM (SELECT * FROM start_log UNION ALL SELECT * FROM cell_log)),
+commits AS (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset FROM group_offsets),
+ended AS (
+  SELECT group_id, topic, "partition", commit_time, committed_offset,
+         coalesce(min("offset") FILTER ("timestamp" > commit_time), max("offset") + 1) AS end_offset
+  FROM commits JOIN recs USING (topic, "partition") GROUP BY ALL)
+SELECT group_id, topic, "partition", commit_time, committed_offset, end_offset,
+       count(*) FILTER ("offset" >= committed_offset AND "offset" < end_offset) AS lag
+FROM ended JOIN recs USING (topic, "partition") GROUP BY ALL
+"""
+
+_DEVICE_FIELDS = 'topic, "partition", "offset", value, mid_id, version_code, source'
+_BOTH_TOPICS = f"""
+SELECT d.*, r."timestamp", r."key" FROM (
+  SELECT {_DEVICE_FIELDS} FROM ({_decoded(APP_START, 'epoch', ALL_FIELDS, False)}) WHERE reason IS NULL
+  UNION ALL SELECT {_DEVICE_FIELDS} FROM ({_decoded(APP_START_V2, 'iso', ISO_FIELDS, False)}) WHERE reason IS NULL) d
+JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp", "key" FROM start_log) r USING (topic, "partition", "offset")"""
+
+DAILY_ACTIVE_DEVICES = f"""
+WITH starts AS (SELECT DISTINCT topic, "partition", "timestamp", "key", value, mid_id, version_code, source, CAST("timestamp" AS DATE) AS day FROM ({_BOTH_TOPICS})),
+items AS (SELECT day, 'all' AS breakdown, CAST(NULL AS VARCHAR) AS item, mid_id FROM starts
+  UNION ALL SELECT day, 'version_code', version_code, mid_id FROM starts
+  UNION ALL SELECT day, 'source', source, mid_id FROM starts)
+SELECT day, breakdown, item, count(*) AS starts, count(DISTINCT mid_id) AS devices FROM items GROUP BY ALL
+"""
+
+DEVICE_RETENTION = f"""
+WITH active AS (SELECT DISTINCT mid_id, CAST("timestamp" AS DATE) AS day FROM ({_BOTH_TOPICS}) WHERE mid_id IS NOT NULL),
+firsts AS (SELECT mid_id, min(day) AS first_day FROM active GROUP BY mid_id)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later,
+       (SELECT count(*) FROM firsts f WHERE f.first_day = x.first_day) AS cohort_size, count(*) AS devices
+FROM active JOIN firsts x USING (mid_id) GROUP BY ALL
+"""
+
+DEVICE_VERSION_HISTORY = f"""
+WITH recs AS (
+  SELECT *, lag(version_code) OVER (PARTITION BY mid_id ORDER BY "timestamp", topic, "partition", "offset") AS before
+  FROM ({_BOTH_TOPICS}) WHERE mid_id IS NOT NULL AND version_code IS NOT NULL),
+changes AS (SELECT * FROM recs WHERE before IS DISTINCT FROM version_code)
+SELECT mid_id, CAST(row_number() OVER w AS INTEGER) AS period, version_code, "timestamp" AS valid_from, lead("timestamp") OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY mid_id ORDER BY "timestamp", topic, "partition", "offset")
+"""
+
+
+STREAM_RESUME_FROM_COMMITS = f"""
+SELECT 'start_sink' AS sink, mid_id, user_id, event_time_test, CAST(NULL AS INTEGER) AS "partition", CAST(NULL AS BIGINT) AS committed_offset
+FROM ({ETL_STRICT_TO_JDBC})
+UNION ALL
+SELECT 'group_offsets', NULL, NULL, NULL, "partition", max("offset") + 1 FROM start_log WHERE topic = 'app_start_v2' GROUP BY "partition"
+"""
+
+CELL_STORE_COMPACTION_WITH_LOADS = f"""
+WITH loaded AS (
+  SELECT row_key, family, qualifier, arg_max(value, k) AS value, max(window_id) AS version FROM (
+    SELECT k, window_id, fields[1] || '_' || fields[2] AS row_key, 'cf' AS family, 'column' || (i - 3) AS qualifier, fields[i] AS value
+    FROM ({_WINDOWED}), range(3, 100000) t(i) WHERE len(fields) >= 3 AND i <= len(fields))
+  GROUP BY ALL),
+stored AS (SELECT row_key, family, qualifier, arg_max(value, version) AS value, max(version) AS version FROM cell_store GROUP BY ALL)
+SELECT * FROM loaded UNION ALL SELECT * FROM stored ANTI JOIN loaded USING (row_key, family, qualifier)
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    "stream_resume_from_commits": STREAM_RESUME_FROM_COMMITS,
+    "cell_store_compaction_with_loads": CELL_STORE_COMPACTION_WITH_LOADS,
+    "group_lag_history": GROUP_LAG_HISTORY,
+    "daily_active_devices": DAILY_ACTIVE_DEVICES,
+    "device_retention": DEVICE_RETENTION,
+    "device_version_history": DEVICE_VERSION_HISTORY,
     "dedupe_archive_records": DEDUPE_ARCHIVE_RECORDS,
     "scan_assigned_partitions": SCAN_ASSIGNED_PARTITIONS,
     "offsets_for_timestamp": OFFSETS_FOR_TIMESTAMP,

@@ -49,6 +49,11 @@ def compact_cells(store: DataFrame, path: str) -> None:
     C.current_versions(store).select(*CELL_COLUMNS, "version").write.mode("overwrite").parquet(path)
 
 
+def compact_loads(store: DataFrame, writes: DataFrame, path: str) -> None:
+    """Merge windowed cell writes into the stored versions and make the result the table's new base."""
+    W.replace_base(C.merge_loads(store, writes), path)
+
+
 def publish(messages: DataFrame, path: str, batch_id: int = 0) -> None:
     """Append keyed messages with fixed offsets to a log archive folder.
 

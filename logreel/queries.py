@@ -21,11 +21,12 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logreel.functions.json_decode import EPOCH_EVENTS, ISO_DECLARED_EVENTS, STRICT_ISO_EVENTS, app_time_text
+from logreel.functions.json_decode import EPOCH_EVENTS, ISO_DECLARED_EVENTS, ISO_EVENTS, STRICT_ISO_EVENTS, app_time_text
 from logreel.functions.json_encode import flat_json
 from logreel.functions.params import local_to_instant
 from logreel.functions.time import rfc3339_to_timestamp, rfc3339_valid, timestamp_to_epoch_ms
 from logreel.operators import cells as C
+from logreel.operators import devices as D
 from logreel.operators import groups as G
 from logreel.operators import requests as R
 from logreel.operators import seek as S
@@ -35,9 +36,12 @@ from logreel.operators.windows import arrival_buckets, assign_windows, window_ba
 from logreel.plans import etl
 from logreel.plans.bounded import materialize
 from logreel.plans.statements import run_script
-from logreel.schemas import CELL_COLUMNS, EVENT_FIELD_NAMES, LOG_COLUMNS, RECORD_KEY, SINK_SCHEMA
-from logreel.session import use_utc
+from logreel.schemas import CELL_COLUMNS, EVENT_FIELD_NAMES, LOG_COLUMNS, LOG_SCHEMA, RECORD_KEY, SINK_SCHEMA
+from logreel.session import scratch_path, use_utc
 from logreel.sources.archive import distinct_records, non_empty, read_log, read_logs
+from logreel.streaming.groups import group_commits, loaded, start_group_load
+from logreel.streaming.jobs import start_conversion
+from logreel.streaming.sources import follow_log
 
 START_TOPIC = "app_start"
 ISO_TOPIC = "app_start_v2"
@@ -211,6 +215,12 @@ def pending_after_resume(spark: SparkSession, folder: str) -> DataFrame:
     return G.pending_records(G.resume_positions(commits, logs), logs)
 
 
+def group_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each group was behind the end of its log at every commit it made."""
+    commits = spark.read.parquet(_table(folder, "group_offsets"))
+    return G.lag_history(commits, _both_logs(spark, folder))
+
+
 # ---------------------------------------------------------------- decoding
 
 
@@ -277,6 +287,38 @@ def publish_events_to_log(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select(F.lit(CLEAN_TOPIC).alias("topic"), "partition", "offset", "key", "value")
 
 
+# ---------------------------------------------------------------- devices
+
+
+def _app_starts(log: DataFrame, fields: list[str], keep: list[str]) -> DataFrame:
+    """Some fields of the events of both app-start topics, behind the record's columns in ``keep``; copies are still in."""
+    layouts = {START_TOPIC: EPOCH_EVENTS, ISO_TOPIC: ISO_DECLARED_EVENTS}
+    epoch, iso = (etl.accepted(etl.decode_events(log.where(F.col("topic") == t), layout, keep)).select(*keep, *fields) for t, layout in layouts.items())
+    return epoch.unionByName(iso)
+
+
+def _sent_once(spark: SparkSession, folder: str, fields: list[str]) -> DataFrame:
+    """App starts without those that the producer sent again: same partition, time, key and payload (by its digest)."""
+    log = _start_log(spark, folder).withColumn("content", F.unhex(F.sha2("value", 256)))
+    return _app_starts(log, fields, ["topic", "partition", "timestamp", "key", "content"]).distinct()
+
+
+def daily_active_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """App starts and active devices per day: in total, by app version and by install channel."""
+    return D.daily_activity(_sent_once(spark, folder, ["mid_id", "version_code", "source"]), ["version_code", "source"])
+
+
+def device_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the devices first seen on a day start the app again on each later day."""
+    return D.retention(_app_starts(_start_log(spark, folder), ["mid_id"], ["timestamp"]))
+
+
+def device_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per period in which a device reported the same app version."""
+    records = distinct_records(_app_starts(_start_log(spark, folder), ["mid_id", "version_code"], [*RECORD_KEY, "timestamp"]))
+    return D.periods(records, "version_code", RECORD_KEY).select("mid_id", "period", "version_code", "valid_from", "valid_to")
+
+
 # ---------------------------------------------------------------- event loads
 
 
@@ -317,6 +359,27 @@ def etl_strict_to_jdbc(spark: SparkSession, folder: str) -> DataFrame:
     return etl.iso_sink_rows(spark, S.read_from_offsets(log, starts), strict=True)
 
 
+def stream_resume_from_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """What the continuous strict load has written once it has read the archive: its sink rows and the group's last commits."""
+    output, checkpoint = scratch_path(spark, "group-load"), scratch_path(spark, "group-load-checkpoint")
+    history = spark.read.parquet(_table(folder, "group_offsets"))
+    log = _start_log(spark, folder, [ISO_TOPIC])
+    stream = follow_log(spark, _table(folder, "start_log"))
+    start_group_load(stream, log, history, STRICT_GROUP, ISO_TOPIC, STRICT_ISO_EVENTS, output, checkpoint, {"availableNow": True}).awaitTermination()
+    rows = loaded(spark, output)
+    last = G.latest_commits(group_commits(spark, output, history).where((F.col("group_id") == STRICT_GROUP) & (F.col("topic") == ISO_TOPIC)))
+    commits = last.join(log.select("partition").distinct(), "partition", "left_semi").select(F.lit("group_offsets").alias("sink"), "partition", "committed_offset")
+    return commits if rows is None else rows.select(F.lit("start_sink").alias("sink"), "*").unionByName(commits, allowMissingColumns=True)
+
+
+def append_v2_events_to_app_start(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that the continuous conversion of ``app_start_v2`` appends to ``app_start``."""
+    output, checkpoint = scratch_path(spark, "conversion"), scratch_path(spark, "conversion-checkpoint")
+    stream = follow_log(spark, _table(folder, "start_log")).where(F.col("topic") == ISO_TOPIC)
+    start_conversion(stream, _start_log(spark, folder, [START_TOPIC]), ISO_EVENTS, START_TOPIC, output, checkpoint, {"availableNow": True}).awaitTermination()
+    return spark.read.schema(LOG_SCHEMA).parquet(os.path.join(output, "log")).select(*LOG_COLUMNS)
+
+
 # A job written only as SQL: the ISO-time source, the sink, one insert.
 DECLARED_ETL_SCRIPT = """
 # source: ISO-time app-start events, 16 declared fields
@@ -539,6 +602,12 @@ def _windowed_load(spark: SparkSession, folder: str, messages: DataFrame) -> Dat
     return C.upsert(_store(spark, folder), writes, ["offset", "partition"]).select(*CELL_COLUMNS)
 
 
+def cell_store_compaction_with_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide-column table's new base: the windowed load merged into the stored versions, one version per cell."""
+    writes = C.explode_cells(assign_windows(_messages(spark, folder)), ["window_id", "ordinal"])
+    return C.merge_loads(_store(spark, folder), writes)
+
+
 def load_wide_column(spark: SparkSession, folder: str) -> DataFrame:
     """The wide-column table after loading ``row_feed`` in full windows of 100."""
     return _windowed_load(spark, folder, _messages(spark, folder))

@@ -9,6 +9,7 @@ by Spark; a retried batch may append its rows twice (at-least-once).
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -111,6 +112,27 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def replace_base(rows: DataFrame, path: str) -> None:
+    """Make ``rows`` the table's new base.
+
+    The base is written under a new name first and named as the current one last,
+    so readers see the old base or the new one, never a part.  Earlier bases stay
+    for readers that have begun with them.
+    """
+    spark = rows.sparkSession
+    name = uuid.uuid4().hex
+    rows.write.parquet(os.path.join(path, "bases", name))
+    named = read_if_written(spark, os.path.join(path, "current"))
+    number = 0 if named is None else named.agg(F.max("number")).first()[0] + 1
+    spark.createDataFrame([(number, name)], "number bigint, name string").write.mode("append").parquet(os.path.join(path, "current"))
+
+
+def read_base(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table's current base, or None before the first."""
+    named = read_if_written(spark, os.path.join(path, "current"))
+    return None if named is None else spark.read.parquet(os.path.join(path, "bases", named.orderBy(F.desc("number")).first()["name"]))
+
+
 def print_rows(rows: DataFrame) -> None:
     """Print every row in full, one line each; rows reach the driver one partition at a time."""
     for row in rows.toLocalIterator():

@@ -23,6 +23,15 @@ def stream_archive(
     return reader.parquet(folder).select(*LOG_COLUMNS)
 
 
+def follow_log(spark: SparkSession, path: str) -> DataFrame:
+    """Follow one archive, a Parquet file or a folder of them, as a stream.
+
+    A stream's path has to be a folder or a pattern; the last character is given
+    as a pattern, which matches either.
+    """
+    return spark.readStream.schema(LOG_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]").select(*LOG_COLUMNS)
+
+
 def without_copies(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     """Emit each record once, however many archive copies of it arrive.
 
