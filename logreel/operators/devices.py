@@ -1,4 +1,4 @@
-"""What devices do over time: daily activity, retention and version periods.
+"""What devices do over time: daily activity, retention, version periods, sessions and hourly starts.
 
 Input rows are decoded app starts with a device (``mid_id``) and the record's
 ``timestamp``.  One device may send a large part of all records, so nothing
@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 #: Version changes are found inside such spans first; one device's records of a span are sorted by one task.
 SPAN = "hour"
+#: A longer time without a start ends a session.
+PAUSE = "30 MINUTES"
+#: An hour is closed when its partition holds a record stamped this long after the hour's end.
+GRACE = "10 MINUTES"
 
 
 def daily_activity(starts: DataFrame, breakdowns: list[str]) -> DataFrame:
@@ -75,3 +79,34 @@ def periods(records: DataFrame, value: str, order: list[str], span: str = SPAN)
         "mid_id", (F.col("_before") + F.col("_run") - F.col("_same")).cast("int").alias("period"), value,
         F.col("timestamp").alias("valid_from"), F.coalesce("_to", "_next").alias("valid_to"),
     )
+
+
+def _joined(sessions: DataFrame, pause: str, *group: str) -> DataFrame:
+    """Sessions of each group that follow one another within ``pause``, made into one."""
+    order = Window.partitionBy(*group).orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = ended.isNull() | (F.col("session_start") > ended + F.expr(f"INTERVAL {pause}"))
+    numbered = sessions.withColumn("_new", apart.cast("int")).withColumn("_session", F.sum("_new").over(order))
+    return numbered.groupBy(*group, "_session").agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("starts").alias("starts")).drop("_session")
+
+
+def join_sessions(sessions: DataFrame, pause: str = PAUSE, span: str = SPAN) -> DataFrame:
+    """Join each device's sessions (``mid_id, session_start, session_end, starts``) that are at most ``pause`` apart.
+
+    Joining in any order gives the same sessions, so they are joined inside spans
+    of time first, and later ones can be joined with earlier results.
+    """
+    inside = _joined(sessions.withColumn("_span", F.date_trunc(span, "session_start")), pause, "mid_id", "_span")
+    return _joined(inside.drop("_span"), pause, "mid_id").select("mid_id", "session_start", "session_end", "starts")
+
+
+def single_starts(starts: DataFrame) -> DataFrame:
+    """Every start with a device as a session of its own."""
+    time = F.col("timestamp")
+    return starts.where("mid_id IS NOT NULL").select("mid_id", time.alias("session_start"), time.alias("session_end"), F.lit(1).cast("bigint").alias("starts"))
+
+
+def with_lateness(records: DataFrame, arrival: str = "arrival", grace: str = GRACE) -> DataFrame:
+    """Add ``hour`` and ``late``: whether the log had passed the hour's end by ``grace`` when the record arrived."""
+    hour = F.date_trunc("hour", "timestamp")
+    return records.withColumn("hour", hour).withColumn("late", F.col(arrival) >= hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {grace}"))

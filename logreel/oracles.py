@@ -466,7 +466,29 @@ SELECT * FROM loaded UNION ALL SELECT * FROM stored ANTI JOIN loaded USING (row_
 """
 
 
+DEVICE_SESSIONS = f"""
+WITH starts AS (SELECT DISTINCT topic, "partition", "timestamp", "key", value, mid_id FROM ({_BOTH_TOPICS}) WHERE mid_id IS NOT NULL),
+marked AS (SELECT *, coalesce("timestamp" - lag("timestamp") OVER w > INTERVAL 30 MINUTE, TRUE) AS opens FROM starts WINDOW w AS (PARTITION BY mid_id ORDER BY "timestamp")),
+numbered AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY mid_id ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS n FROM marked)
+SELECT mid_id, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS starts FROM numbered GROUP BY mid_id, n
+"""
+
+HOURLY_STARTS_LATE_APART = f"""
+WITH seen AS (
+  SELECT topic, "partition", "offset", max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM start_log)),
+placed AS (
+  SELECT *, date_trunc('hour', "timestamp") AS hour, coalesce(newest >= date_trunc('hour', "timestamp") + INTERVAL 70 MINUTE, FALSE) AS late
+  FROM ({_BOTH_TOPICS}) JOIN seen USING (topic, "partition", "offset"))
+SELECT 'hourly' AS sink, topic, hour, count(*) AS starts, CAST(NULL AS INTEGER) AS "partition", CAST(NULL AS BIGINT) AS "offset", CAST(NULL AS TIMESTAMPTZ) AS "timestamp"
+FROM placed WHERE NOT late GROUP BY topic, hour
+UNION ALL SELECT 'late', topic, hour, NULL, "partition", "offset", "timestamp" FROM placed WHERE late
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    "device_sessions": DEVICE_SESSIONS,
+    "hourly_starts_late_apart": HOURLY_STARTS_LATE_APART,
     "stream_resume_from_commits": STREAM_RESUME_FROM_COMMITS,
     "cell_store_compaction_with_loads": CELL_STORE_COMPACTION_WITH_LOADS,
     "group_lag_history": GROUP_LAG_HISTORY,

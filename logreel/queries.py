@@ -319,6 +319,22 @@ def device_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return D.periods(records, "version_code", RECORD_KEY).select("mid_id", "period", "version_code", "valid_from", "valid_to")
 
 
+def device_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's app starts in sessions that a pause of more than 30 minutes ends."""
+    return D.join_sessions(D.single_starts(_sent_once(spark, folder, ["mid_id"])))
+
+
+def hourly_starts_late_apart(spark: SparkSession, folder: str) -> DataFrame:
+    """App starts per topic and hour, and the records that arrived after their hour was closed."""
+    log = _start_log(spark, folder)
+    arrived = with_arrival(distinct_records(log.select(*RECORD_KEY, "timestamp"))).select(*RECORD_KEY, "arrival")
+    events = distinct_records(_app_starts(log, [], [*RECORD_KEY, "timestamp"]))
+    placed = D.with_lateness(events.join(arrived, RECORD_KEY))
+    hourly = placed.where("NOT late").groupBy("topic", "hour").agg(F.count("*").alias("starts"))
+    late = placed.where("late").select(F.lit("late").alias("sink"), "topic", "hour", F.lit(None).cast("bigint").alias("starts"), "partition", "offset", "timestamp")
+    return hourly.select(F.lit("hourly").alias("sink"), "*").unionByName(late, allowMissingColumns=True)
+
+
 # ---------------------------------------------------------------- event loads
 
 

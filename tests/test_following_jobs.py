@@ -19,6 +19,7 @@ from logreel.sources.archive import read_log
 from logreel.streaming import groups as SG
 from logreel.streaming import jobs as SJ
 from logreel.streaming import sources as SS
+from logreel.streaming.devices import current_sessions, start_sessions
 
 NOW = {"availableNow": True}
 
@@ -111,3 +112,15 @@ def test_a_new_base_replaces_the_old_one_and_takes_the_same_load_again(spark, sc
     assert first == spark_rows(Q.cell_store_compaction_with_loads(spark, folder)) and max(first.values()) == 1
     compact_loads(read_base(spark, table), writes, table)
     assert spark_rows(read_base(spark, table)) == first
+
+
+def test_sessions_follow_late_starts_across_a_restart(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    log = read_log(spark, os.path.join(folder, "start_log.parquet"))
+    source, out, checkpoint = (os.path.join(scratch_dir, d) for d in ("in", "out", "c"))
+    middle, end = halves(log)
+    # Later offsets arrive first, so the second half brings many late starts.
+    for name, low, high in (("a", middle, end), ("b", 0, middle + 30)):
+        feed(log, source, low, high, name)
+        start_sessions(follow(spark, source), lambda batch: Q._app_starts(batch, ["mid_id"], ["timestamp"]), out, checkpoint, trigger=NOW).awaitTermination()
+    assert spark_rows(current_sessions(spark, out)) == spark_rows(Q.device_sessions(spark, folder))
