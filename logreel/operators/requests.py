@@ -13,7 +13,7 @@ hour its start falls in, plus one small row per later hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logreel.functions.time import wall_clock_in_zone
@@ -116,14 +116,31 @@ def request_offsets(slots: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def _windows(positions: DataFrame) -> DataFrame:
+    return positions.where(F.col("offset").isNotNull()).select(
+        "request_id", "topic", "partition", F.col("offset").alias("_start"), F.col("end_time").alias("_end")
+    )
+
+
+def _in_window() -> Column:
+    return (F.col("offset") >= F.col("_start")) & (F.col("_end").isNull() | (F.col("timestamp") <= F.col("_end")))
+
+
 def serve(positions: DataFrame, log: DataFrame) -> DataFrame:
     """Records of each request: at or after its seek offset, up to its end.
 
     Returns ``request_id`` and the log frame's columns.  A record inside two
     requests' windows gives a row for each.
     """
-    starts = positions.where(F.col("offset").isNotNull()).select(
-        "request_id", "topic", "partition", F.col("offset").alias("_start"), F.col("end_time").alias("_end")
-    )
-    kept = (F.col("offset") >= F.col("_start")) & (F.col("_end").isNull() | (F.col("timestamp") <= F.col("_end")))
-    return join_small(log, starts, ["topic", "partition"]).where(kept).select("request_id", *log.columns)
+    return join_small(log, _windows(positions), ["topic", "partition"]).where(_in_window()).select("request_id", *log.columns)
+
+
+def requested(positions: DataFrame, log: DataFrame) -> DataFrame:
+    """Records that any request asks for, each as often as ``log`` has it.
+
+    Removing copies and decoding come before :func:`serve` that way, on no more
+    records than needed and once for all requests.
+    """
+    windows = _windows(positions).select(F.col("topic").alias("_topic"), F.col("partition").alias("_partition"), "_start", "_end").distinct()
+    same = (F.col("topic") == F.col("_topic")) & (F.col("partition") == F.col("_partition"))
+    return join_small(log, windows, same & _in_window(), "left_semi")

@@ -517,13 +517,14 @@ def offsets_for_requested_windows(spark: SparkSession, folder: str) -> DataFrame
 def replay_requested_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The records of every valid request's window, tagged with the request."""
     positions, logs = _request_positions(spark, folder)
-    return R.serve(positions, _records(logs))
+    return R.serve(positions, _records(R.requested(positions, logs)))
 
 
 def backfill_requested_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Sink rows for every valid request on an app-start topic."""
     positions, logs = _request_positions(spark, folder)
     positions = positions.where(F.col("topic").isin(START_TOPIC, ISO_TOPIC))
+    logs = R.requested(positions, logs)
     keep = [*RECORD_KEY, "timestamp"]
     epoch, iso = (etl.sink_rows(spark, logs.where(F.col("topic") == topic), layout, keep) for topic, layout in ((START_TOPIC, EPOCH_EVENTS), (ISO_TOPIC, ISO_DECLARED_EVENTS)))
     return R.serve(positions, epoch.unionByName(iso)).select("request_id", *SINK_SCHEMA.names)

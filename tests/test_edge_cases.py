@@ -321,3 +321,22 @@ def test_late_records_arrive_after_earlier_offsets(spark, width):
 def test_arrival_of_an_empty_log(spark):
     arrived = with_arrival(log_frame(spark, []))
     assert assign_windows(arrived, 2, ["arrival", "partition", "offset"], arrival_buckets(arrived)).count() == 0
+
+
+def test_a_time_beyond_all_timestamps_gives_none(spark):
+    from logreel.plans.etl import sink_rows
+
+    rows = [("t", 0, 0, 0, None, '{"mid_id":"a","app_time":9223372036854775807}'), ("t", 0, 1, 0, None, '{"mid_id":"a","app_time":"1000"}')] * 2
+    got = sink_rows(spark, log_frame(spark, rows), J.EPOCH_EVENTS, keep=["offset"]).orderBy("offset").collect()
+    assert [tuple(r) for r in got] == [(0, "a", None, None), (1, "a", None, datetime(1970, 1, 1, 0, 0, 1))]
+
+
+def test_requested_windows_are_decoded_once_for_all_requests(spark):
+    from compare import data_dir, spark_rows
+    from logreel import queries as Q
+    from logreel.plans.etl import accepted, decode_events
+
+    served = Q.replay_requested_windows(spark, data_dir("sf0.001"))
+    plain = [accepted(decode_events(served.where(F.col("topic") == t), layout, keep=["request_id"])) for t, layout in ((Q.START_TOPIC, J.EPOCH_EVENTS), (Q.ISO_TOPIC, J.ISO_DECLARED_EVENTS))]
+    want = plain[0].select("request_id", "mid_id", "user_id").unionByName(plain[1].select("request_id", "mid_id", "user_id"))
+    assert spark_rows(Q.backfill_requested_windows(spark, data_dir("sf0.001")).drop("event_time_test")) == spark_rows(want)
