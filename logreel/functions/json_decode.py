@@ -46,12 +46,14 @@ _DECIMAL_TEXT = r"-?[0-9]+(\.[0-9]+)?"
 _CONTAINER_TEXT = r"^[\[{]"
 #: Stands before text that the rewriting must tell from other text; no payload can contain it.
 _MARK = uuid.uuid4().hex
-#: What comes between a key and its value; the quote is not part of a string.
-_BEFORE_VALUE = r'(?<!\\)"([ \t\r\n]*:[ \t\r\n]*)'
+#: What follows a string's opening quote, up to its closing one.
+_REST = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+#: A bare number that ends where a value ends.
+_NUMBER = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n]*[,}\]])"
+#: Stands before the text of every value that is a JSON string, and of no other.
+_STRING = "s"
 #: A bare number with a fraction or exponent, text or a value that begins with a bracket, or space beside a quote, which may hide these.
 _UNUSUAL = r'"(?:[ \t\r\n]|:(?:[ \t\r\n]|-?[0-9]+[.eE]|"?[\[{]))'
-_BARE_NUMBER = _BEFORE_VALUE + r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=[ \t\r\n,}])"
-_BRACKET_TEXT = _BEFORE_VALUE + r'"(?=[\[{])'
 
 _SQL_TYPES = {
     "text": T.StringType(),
@@ -118,25 +120,56 @@ def _parse(log: DataFrame, columns: list[str], names: list[str], form: Column |
     return log.select(*columns, both.alias("_both")).select(*columns, F.when(whole, F.col("_both")[0]).alias("_j"))
 
 
+def payload_fields(value: Column) -> Column:
+    """The payload's own keys with their values as written, or NULL if it is not one JSON object.
+
+    Gives an array of ``key, value``, a repeated key once with its last value.
+    Text that was a JSON string begins with ``_STRING``, all other text is that of a
+    number, a boolean, an object or an array; JSON null is NULL.
+    """
+    tagged = F.regexp_replace(value, f'"({_REST})"', f'"{_STRING}$1"')
+    tagged = F.regexp_replace(tagged, rf'"{_STRING}({_REST}"[ \t\r\n]*:)', '"$1')
+    tagged = F.regexp_replace(tagged, f'"({_REST})"|{_NUMBER}', '"$1$2"')
+
+    def last_of_each(own: Column) -> Column:
+        keys, entries = F.map_keys(own), F.map_entries(own)
+        repeated = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+        return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(repeated)
+
+    # The array is handed on as an element, so it is parsed once for all that is asked of it.
+    both = F.array(_whole(tagged, T.MapType(T.StringType(), T.StringType())))
+    whole = F.filter(both, lambda b: (F.size(b) == 2) & (b[1][_MARK] == "1"))
+    return F.when(_is_object(value), F.get(F.transform(whole, lambda b: last_of_each(b[0])), F.lit(0)))
+
+
+def json_type(text: Column) -> Column:
+    """The JSON type of a value from :func:`payload_fields`."""
+    named = F.when(text.isNull(), "null").when(text.startswith(_STRING), "string").when(text.startswith("{"), "object").when(text.startswith("["), "array")
+    return named.when(text.isin("true", "false"), "boolean").otherwise("number")
+
+
+def _unmarked(text: Column) -> Column:
+    return F.when(text.startswith(_STRING), F.substring(text, 2, 2**31 - 1)).otherwise(text)
+
+
 def _quoted(value: Column, fields: tuple[tuple[str, str], ...]) -> Column:
     """An unusual payload in quoted form, or NULL if it is not one JSON object.
 
-    Numbers become text as written, marked where a field takes them with an
+    Values become text as written, marked where a field takes a number with an
     exponent.  If a declared field holds an object or array, the form is an object
     of which only the key ``_MARK`` is set.
     """
-    marked = F.regexp_replace(F.regexp_replace(value, _BARE_NUMBER, f'"$1"{_MARK}$2"'), _BRACKET_TEXT, f'"$1"{_MARK}')
-    both = _whole(marked, T.MapType(T.StringType(), T.StringType()))
     declared, floats = [n for n, _ in fields], [n for n, k in fields if k == "float"]
-    plain = lambda k, v: F.when(k.isin(floats), v).otherwise(F.replace(v, F.lit(_MARK), F.lit("")))
+
+    def plain(field: Column) -> Column:
+        bare = field["key"].isin(floats) & ~field["value"].startswith(_STRING)
+        return F.struct(field["key"], F.when(bare, F.concat(F.lit(_MARK), field["value"])).otherwise(_unmarked(field["value"])))
 
     def rewritten(own: Column) -> Column:
-        held = F.exists(F.map_entries(own), lambda e: e["key"].isin(declared) & e["value"].rlike(_CONTAINER_TEXT))
-        return F.when(held, F.lit(f'{{"{_MARK}":"1"}}')).otherwise(F.to_json(F.transform_values(own, plain)))
+        held = F.exists(own, lambda e: e["key"].isin(declared) & F.coalesce(e["value"].rlike(_CONTAINER_TEXT), F.lit(False)))
+        return F.when(held, F.lit(f'{{"{_MARK}":"1"}}')).otherwise(F.to_json(F.map_from_entries(F.transform(own, plain))))
 
-    # The array is handed on as an element, so it is parsed once for all that is asked of it.
-    whole = F.filter(F.array(both), lambda b: (F.size(b) == 2) & (b[1][_MARK] == "1"))
-    return F.get(F.transform(whole, lambda b: rewritten(b[0])), F.lit(0))
+    return F.get(F.transform(F.array(payload_fields(value)), rewritten), F.lit(0))
 
 
 def _is_object(value: Column) -> Column:
@@ -198,6 +231,32 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return keep_where(decoded, F.col(REASON).isNotNull())
 
 
+def judge_fields(log: DataFrame, layout: EventLayout, keep: list[str]) -> DataFrame:
+    """Decode each declared field on its own, for payloads that are one JSON object.
+
+    Returns ``keep``, the typed fields and ``faults``, the names of the faulty
+    ones in declared order.  A faulty field is NULL and leaves the others as they
+    are.  An absent field is a fault if the layout requires every key.
+    """
+    own = log.select(*keep, F.map_from_entries(payload_fields(F.col("value"))).alias("_own")).where("_own IS NOT NULL")
+    texts = own.select(*keep, F.map_keys("_own").alias("_keys"), *[F.try_element_at("_own", F.lit(n)).alias(n) for n in layout.names])
+
+    def typed(name: str, kind: str) -> Column:
+        text = F.col(name)
+        if kind == "text":
+            return F.when(~text.rlike(_CONTAINER_TEXT), _unmarked(text))
+        if kind == "float":
+            return _typed(kind, F.when(text.startswith(_STRING), _unmarked(text)).otherwise(F.concat(F.lit(_MARK), text)))
+        return _typed(kind, _unmarked(text))
+
+    value = {n: typed(n, k) for n, k in layout.fields}
+    bad = {n: F.col(n).isNotNull() & value[n].isNull() for n in layout.names}
+    if layout.require_all_keys:
+        bad = {n: b | ~F.array_contains("_keys", F.lit(n)) for n, b in bad.items()}
+    faults = F.array_compact(F.array(*[F.when(b, F.lit(n)) for n, b in bad.items()]))
+    return texts.select(*keep, *[v.alias(n) for n, v in value.items()], faults.alias("faults"))
+
+
 def app_time_text(log: DataFrame) -> DataFrame:
     """``app_time`` as written, for payloads that are one JSON object.
 

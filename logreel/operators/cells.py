@@ -15,13 +15,15 @@ map-side, so a hot row key never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logreel.schemas import CELL_KEY, LOADED_FAMILY
 
 NO_KEY = "no key"
 NO_CELLS = "no cells"
+#: So many windows of writes to one cell are compared by one task.
+WINDOWS_AT_ONCE = 1000
 
 
 def split_fields(value: Column) -> Column:
@@ -128,6 +130,33 @@ def merge_loads(store: DataFrame, writes: DataFrame) -> DataFrame:
     return last.select(*CELL_KEY, "_c.value", "_c.version")
 
 
+def changes(store: DataFrame, writes: DataFrame, span: int = WINDOWS_AT_ONCE) -> DataFrame:
+    """What each window of ``writes`` (``window_id``, ``ordinal``) changes in the table.
+
+    Returns ``window_id``, the cell, ``old_value`` (NULL for a new cell) and
+    ``new_value``, for cells whose value after the window is not the one before it.
+
+    A cell's windows are compared inside spans of windows; only the first window of
+    a span is then compared with the span before, so a cell that is written all the
+    time is not one task.
+    """
+    stored = store.select(*CELL_KEY, F.lit(-1).cast("bigint").alias("window_id"), F.col("version").cast("bigint").alias("_o"), "value")
+    loaded = writes.select(*CELL_KEY, "window_id", F.col("ordinal").cast("bigint").alias("_o"), "value")
+    spans = stored.unionByName(loaded).withColumn("_span", F.floor(F.col("window_id") / F.lit(span)).cast("bigint"))
+    last = spans.repartition(*CELL_KEY, "_span").groupBy(*CELL_KEY, "_span", "window_id").agg(F.max_by("value", "_o").alias("new_value"))
+    inside = Window.partitionBy(*CELL_KEY, "_span")
+    ordered = inside.orderBy("window_id")
+    placed = last.select(
+        "*", F.lag("new_value").over(ordered).alias("_before"), (F.row_number().over(ordered) == 1).alias("_first"),
+        F.last("new_value").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_ends"),
+    )
+    # The first windows of all spans of a cell meet; the others stay with their span.
+    heads = Window.partitionBy(*CELL_KEY, F.when(~F.col("_first"), F.col("_span"))).orderBy("window_id")
+    old = F.when(F.col("_first"), F.lag("_ends").over(heads)).otherwise(F.col("_before"))
+    compared = placed.withColumn("old_value", old).where("window_id >= 0 AND NOT old_value <=> new_value")
+    return compared.select("window_id", *CELL_KEY, "old_value", "new_value")
+
+
 def wide_rows(cells: DataFrame) -> DataFrame:
     """Each row as one map from ``family:qualifier`` to value, with its width."""
     entry = F.struct(F.concat("family", F.lit(":"), "qualifier"), F.col("value"))

@@ -1,4 +1,4 @@
-"""What devices do over time: daily activity, retention, version periods, sessions and hourly starts.
+"""What devices do over time: daily activity, retention, version periods, sessions, hourly starts, delays and profiles.
 
 Input rows are decoded app starts with a device (``mid_id``) and the record's
 ``timestamp``.  One device may send a large part of all records, so nothing
@@ -11,12 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logreel.operators.percentiles import percentiles
+
 #: Version changes are found inside such spans first; one device's records of a span are sorted by one task.
 SPAN = "hour"
 #: A longer time without a start ends a session.
 PAUSE = "30 MINUTES"
 #: An hour is closed when its partition holds a record stamped this long after the hour's end.
 GRACE = "10 MINUTES"
+#: A start that reaches the log later than this, or before it happened, comes from a phone with a wrong clock.
+MOST_DELAY_MS = 24 * 60 * 60 * 1000
+DELAY_PERCENTS = [50, 95, 99]
 
 
 def daily_activity(starts: DataFrame, breakdowns: list[str]) -> DataFrame:
@@ -110,3 +115,46 @@ def with_lateness(records: DataFrame, arrival: str = "arrival", grace: str = GRA
     """Add ``hour`` and ``late``: whether the log had passed the hour's end by ``grace`` when the record arrived."""
     hour = F.date_trunc("hour", "timestamp")
     return records.withColumn("hour", hour).withColumn("late", F.col(arrival) >= hour + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {grace}"))
+
+
+def delivery_delays(starts: DataFrame) -> DataFrame:
+    """How long starts took to reach the log (``delay_ms``), per day of ``timestamp`` and ``network``.
+
+    Returns ``day, network, starts, wrong_clock, p50_ms, p95_ms, p99_ms``.  Starts
+    from phones with a wrong clock are counted apart; the percentiles are those of
+    the others, and NULL if there are none.  A NULL delay is too long to be counted
+    in milliseconds, so it is one of a wrong clock.
+    """
+    group = ["day", "network"]
+    right = F.when(F.col("delay_ms").between(0, MOST_DELAY_MS), F.col("delay_ms"))
+    delays = starts.select(F.to_date("timestamp").alias("day"), "network", right.alias("delay"))
+    totals = delays.groupBy(*group).agg(F.count("*").alias("starts"), F.count_if(F.col("delay").isNull()).alias("wrong_clock"))
+    both = totals.unionByName(percentiles(delays, group, "delay", DELAY_PERCENTS), allowMissingColumns=True)
+    marks = [F.max(F.when(F.col("percent") == p, F.col("value"))).alias(f"p{p}_ms") for p in DELAY_PERCENTS]
+    return both.groupBy(*group).agg(F.max("starts").alias("starts"), F.max("wrong_clock").alias("wrong_clock"), *marks)
+
+
+def last_known(records: DataFrame, fields: list[str], order: list[str]) -> DataFrame:
+    """Per device, when it was seen and each field's last value that is not NULL.
+
+    "Last" is by ``timestamp`` and then ``order``.  Returns ``mid_id, first_seen,
+    last_seen`` and per field a struct of its place in that order and its ``value``,
+    so that results of several batches can be combined by :func:`combine_known`, in
+    any order and repeatedly.  Copies of records change nothing.
+    """
+    known = lambda f: F.when(F.col(f).isNotNull(), F.struct("timestamp", *order, F.col(f).alias("value"))).alias(f)
+    seen = F.col("timestamp")
+    return combine_known(records.where("mid_id IS NOT NULL").select("mid_id", seen.alias("first_seen"), seen.alias("last_seen"), *[known(f) for f in fields]))
+
+
+def combine_known(parts: DataFrame) -> DataFrame:
+    """One row per device from several of :func:`last_known`."""
+    fields = [c for c in parts.columns if c not in ("mid_id", "first_seen", "last_seen")]
+    return parts.groupBy("mid_id").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), *[F.max(f).alias(f) for f in fields])
+
+
+def profiles(known: DataFrame) -> DataFrame:
+    """The plain values of :func:`last_known`; a field ``place`` becomes ``lng`` and ``lat``."""
+    fields = [c for c in known.columns if c not in ("mid_id", "first_seen", "last_seen", "place")]
+    place = [F.col(f"place.value.{c}").alias(c) for c in ("lng", "lat")]
+    return known.select("mid_id", "first_seen", "last_seen", *[F.col(f"{f}.value").alias(f) for f in fields], *place)

@@ -82,8 +82,10 @@ def _decoded(source: str, app_time: str, fields: list[str], strict: bool) -> str
         "len(list_filter([" + ", ".join(f"'{f}'" for f in fields) + "], lambda k: NOT list_contains(json_keys(jj), k))) > 0"
         if strict else "FALSE"
     )
+    absent = [f"NOT list_contains(json_keys(jj), '{f}')" if strict else "FALSE" for f in fields]
+    faults = ", ".join(f"CASE WHEN coalesce({b}, FALSE) OR {a} THEN '{f}' END" for f, a, b in zip(fields, absent, bad))
     return f"""
-    SELECT topic, "partition", "offset", value,
+    SELECT topic, "partition", "offset", value, list_filter([{faults}], lambda f: f IS NOT NULL) AS faults,
            CASE WHEN m THEN 'malformed' WHEN {missing} THEN 'missing field'
                 WHEN {' OR '.join(bad)} THEN 'bad value' END AS reason,
            {', '.join(cols)}
@@ -415,12 +417,18 @@ SELECT group_id, topic, "partition", commit_time, committed_offset, end_offset,
 FROM ended JOIN recs USING (topic, "partition") GROUP BY ALL
 """
 
-_DEVICE_FIELDS = 'topic, "partition", "offset", value, mid_id, version_code, source'
-_BOTH_TOPICS = f"""
-SELECT d.*, r."timestamp", r."key" FROM (
-  SELECT {_DEVICE_FIELDS} FROM ({_decoded(APP_START, 'epoch', ALL_FIELDS, False)}) WHERE reason IS NULL
-  UNION ALL SELECT {_DEVICE_FIELDS} FROM ({_decoded(APP_START_V2, 'iso', ISO_FIELDS, False)}) WHERE reason IS NULL) d
-JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp", "key" FROM start_log) r USING (topic, "partition", "offset")"""
+
+def _both_topics(fields: str, epoch_time: str = "", iso_time: str = "") -> str:
+    """Accepted records of both app-start topics with some fields, and one made of each topic's ``app_time``."""
+    own = f'topic, "partition", "offset", value, {fields}'
+    return f"""
+    SELECT d.*, r."timestamp", r."key" FROM (
+      SELECT {own}{epoch_time} FROM ({_decoded(APP_START, 'epoch', ALL_FIELDS, False)}) WHERE reason IS NULL
+      UNION ALL SELECT {own}{iso_time} FROM ({_decoded(APP_START_V2, 'iso', ISO_FIELDS, False)}) WHERE reason IS NULL) d
+    JOIN (SELECT DISTINCT topic, "partition", "offset", "timestamp", "key" FROM start_log) r USING (topic, "partition", "offset")"""
+
+
+_BOTH_TOPICS = _both_topics("mid_id, version_code, source")
 
 DAILY_ACTIVE_DEVICES = f"""
 WITH starts AS (SELECT DISTINCT topic, "partition", "timestamp", "key", value, mid_id, version_code, source, CAST("timestamp" AS DATE) AS day FROM ({_BOTH_TOPICS})),
@@ -486,7 +494,70 @@ UNION ALL SELECT 'late', topic, hour, NULL, "partition", "offset", "timestamp" F
 """
 
 
+DELIVERY_DELAY_REPORT = f"""
+WITH starts AS (
+  SELECT DISTINCT topic, "partition", "timestamp", "key", value, network, CAST("timestamp" AS DATE) AS day,
+         CAST(floor((CAST(epoch_us("timestamp") AS HUGEINT) - app_us) / 1000) AS HUGEINT) AS delay
+  FROM ({_both_topics("network", ", CAST(app_time AS HUGEINT) * 1000 AS app_us", ", CAST(epoch_us(app_time) AS HUGEINT)")}) WHERE app_us IS NOT NULL),
+ranked AS (
+  SELECT *, delay NOT BETWEEN 0 AND 86400000 AS wrong,
+         row_number() OVER (PARTITION BY day, network, delay NOT BETWEEN 0 AND 86400000 ORDER BY delay) AS r,
+         count(*) OVER (PARTITION BY day, network, delay NOT BETWEEN 0 AND 86400000) AS n
+  FROM starts)
+SELECT day, network, count(*) AS starts, count(*) FILTER (wrong) AS wrong_clock,
+       CAST(min(delay) FILTER (NOT wrong AND r * 100 >= n * 50) AS BIGINT) AS p50_ms,
+       CAST(min(delay) FILTER (NOT wrong AND r * 100 >= n * 95) AS BIGINT) AS p95_ms,
+       CAST(min(delay) FILTER (NOT wrong AND r * 100 >= n * 99) AS BIGINT) AS p99_ms
+FROM ranked GROUP BY day, network
+"""
+
+_PROFILE_FIELDS = [f for f in ALL_FIELDS if f not in ("mid_id", "gmail", "app_time", "lng", "lat")]
+_IN_ORDER = 'ORDER BY "timestamp", topic, "partition", "offset"'
+DEVICE_PROFILES = f"""
+SELECT mid_id, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       {", ".join(f"last({f} {_IN_ORDER}) FILTER ({f} IS NOT NULL) AS {f}" for f in _PROFILE_FIELDS)},
+       {", ".join(f"last({f} {_IN_ORDER}) FILTER (lng IS NOT NULL AND lat IS NOT NULL) AS {f}" for f in ("lng", "lat"))}
+FROM ({_both_topics(", ".join(["mid_id", *_PROFILE_FIELDS, "lng", "lat"]))}) WHERE mid_id IS NOT NULL GROUP BY mid_id
+"""
+
+PAYLOAD_FIELD_PROFILE = f"""
+WITH objects AS (SELECT * FROM ({RECORDS}) WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' END),
+fields AS (SELECT topic, "partition", "offset", "timestamp", value, unnest(list_distinct(json_keys(value))) AS field FROM objects),
+typed AS (SELECT *, json_type(value, '$."' || field || '"') AS t FROM fields)
+SELECT topic, field, field IN ({", ".join(f"'{f}'" for f in ALL_FIELDS)}) AS declared, count(*) AS records,
+       count(*) FILTER (t = 'VARCHAR') AS strings, count(*) FILTER (t IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')) AS numbers,
+       count(*) FILTER (t = 'BOOLEAN') AS booleans, count(*) FILTER (t = 'NULL') AS nulls,
+       count(*) FILTER (t = 'OBJECT') AS objects, count(*) FILTER (t = 'ARRAY') AS arrays,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM typed GROUP BY topic, field
+"""
+
+_RECOVERED = 'topic, "partition", "offset", mid_id, user_id'
+RECOVER_REJECTED_EVENTS = f"""
+SELECT {_RECOVERED}, CAST(make_timestamp(app_time * 1000) AS TIMESTAMPTZ) AS event_time_test, faults
+FROM ({_decoded(APP_START, 'epoch', ALL_FIELDS, False)}) WHERE reason <> 'malformed'
+UNION ALL
+SELECT {_RECOVERED}, app_time, faults FROM ({_decoded(APP_START_V2, 'iso', ALL_FIELDS, True)}) WHERE reason <> 'malformed'
+"""
+
+CELL_CHANGE_FEED = f"""
+WITH states AS (
+  SELECT window_id, row_key, family, qualifier, arg_max(value, k) AS value FROM (
+    SELECT k, window_id, fields[1] || '_' || fields[2] AS row_key, 'cf' AS family, 'column' || (i - 3) AS qualifier, fields[i] AS value
+    FROM ({_WINDOWED}), range(3, 100000) t(i) WHERE len(fields) >= 3 AND i <= len(fields)) GROUP BY ALL
+  UNION ALL SELECT -1, row_key, family, qualifier, arg_max(value, version) FROM cell_store GROUP BY ALL),
+compared AS (SELECT *, lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY window_id) AS old_value FROM states)
+SELECT window_id, row_key, family, qualifier, old_value, value AS new_value FROM compared
+WHERE window_id >= 0 AND old_value IS DISTINCT FROM value
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
+    "delivery_delay_report": DELIVERY_DELAY_REPORT,
+    "device_profiles": DEVICE_PROFILES,
+    "payload_field_profile": PAYLOAD_FIELD_PROFILE,
+    "recover_rejected_events": RECOVER_REJECTED_EVENTS,
+    "cell_change_feed": CELL_CHANGE_FEED,
     "device_sessions": DEVICE_SESSIONS,
     "hourly_starts_late_apart": HOURLY_STARTS_LATE_APART,
     "stream_resume_from_commits": STREAM_RESUME_FROM_COMMITS,

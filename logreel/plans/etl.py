@@ -18,14 +18,16 @@ from pyspark.sql import types as T
 from logreel.functions.json_decode import (
     EPOCH_EVENTS,
     ISO_DECLARED_EVENTS,
+    MALFORMED,
     REASON,
     STRICT_ISO_EVENTS,
     EventLayout,
     accepted,
     decode_events,
+    judge_fields,
     rejected,
 )
-from logreel.functions.time import register_ms_to_time
+from logreel.functions.time import epoch_ms_to_timestamp, register_ms_to_time
 from logreel.schemas import RECORD_KEY, SINK_SCHEMA
 from logreel.sources.archive import distinct_records
 
@@ -48,6 +50,18 @@ def quarantine(log: DataFrame, layout: EventLayout) -> DataFrame:
     return distinct_records(bad)
 
 
+def recovered_rows(log: DataFrame, layout: EventLayout) -> DataFrame:
+    """Sink rows of records that are rejected for single fields, with the names of these in ``faults``.
+
+    A faulty field is NULL, the others keep their values.  Accepted and malformed
+    records give no row.  Only rejected records are decoded field by field.
+    """
+    decoded = rejected(decode_events(log.select(*RECORD_KEY, "value"), layout, keep=[*RECORD_KEY, "value"]))
+    judged = judge_fields(decoded.where(F.col(REASON) != MALFORMED).select(*RECORD_KEY, "value"), layout, RECORD_KEY)
+    time = epoch_ms_to_timestamp(F.col("app_time")) if dict(layout.fields)["app_time"] == "bigint" else F.col("app_time")
+    return distinct_records(judged.select(*RECORD_KEY, "mid_id", "user_id", time.alias("event_time_test"), "faults"))
+
+
 def register_typed_table(log: DataFrame, name: str, layout: EventLayout) -> DataFrame:
     """Expose a JSON topic as a named, typed table usable from SQL."""
     table = decoded_records(log, layout)

@@ -28,6 +28,7 @@ from logreel.functions.time import rfc3339_to_timestamp, rfc3339_valid, timestam
 from logreel.operators import cells as C
 from logreel.operators import devices as D
 from logreel.operators import groups as G
+from logreel.operators import payloads as P
 from logreel.operators import requests as R
 from logreel.operators import seek as S
 from logreel.operators.numbering import DEFAULT_BUCKET_WIDTH, number_rows
@@ -259,6 +260,12 @@ def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
     return lenient.unionByName(strict)
 
 
+def recover_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Sink rows of the records that are rejected for single fields, with the names of the faulty ones."""
+    lenient = etl.recovered_rows(_start_log(spark, folder, [START_TOPIC]), EPOCH_EVENTS)
+    return lenient.unionByName(etl.recovered_rows(_start_log(spark, folder, [ISO_TOPIC]), STRICT_ISO_EVENTS))
+
+
 def encode_events_json(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded ``app_start`` events rendered back as flat, all-quoted JSON."""
     decoded = decode_events_lenient(spark, folder)
@@ -335,6 +342,42 @@ def hourly_starts_late_apart(spark: SparkSession, folder: str) -> DataFrame:
     return hourly.select(F.lit("hourly").alias("sink"), "*").unionByName(late, allowMissingColumns=True)
 
 
+def delivery_delay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long app starts take from the phone's clock to the log, per day and network."""
+    log = _start_log(spark, folder).withColumn("content", F.unhex(F.sha2("value", 256)))
+    keep = ["topic", "partition", "timestamp", "key", "content"]
+    # Whole milliseconds, rounded down; the clock of the first topic may be off by more than a number can hold.
+    delays = {
+        START_TOPIC: (EPOCH_EVENTS, "try_subtract(unix_millis(timestamp), app_time)"),
+        ISO_TOPIC: (ISO_DECLARED_EVENTS, "CAST(floor((unix_micros(timestamp) - unix_micros(app_time)) / 1000BD) AS BIGINT)"),
+    }
+    epoch, iso = (
+        etl.accepted(etl.decode_events(log.where(F.col("topic") == t), layout, keep)).where("app_time IS NOT NULL").select(*keep, "network", F.expr(delay).alias("delay_ms"))
+        for t, (layout, delay) in delays.items()
+    )
+    return D.delivery_delays(epoch.unionByName(iso).distinct())
+
+
+PROFILE_FIELDS = [n for n in EVENT_FIELD_NAMES if n not in ("mid_id", "gmail", "app_time", "lng", "lat")]
+
+
+def known_fields(log: DataFrame) -> DataFrame:
+    """What app-start records of a log tell about their devices, ready to be combined with other records."""
+    events = _app_starts(log, ["mid_id", *PROFILE_FIELDS, "lng", "lat"], [*RECORD_KEY, "timestamp"])
+    placed = events.withColumn("place", F.when(F.col("lng").isNotNull() & F.col("lat").isNotNull(), F.struct("lng", "lat")))
+    return D.last_known(placed, [*PROFILE_FIELDS, "place"], RECORD_KEY)
+
+
+def device_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per device: when it was seen, and the last known value of each field it reports."""
+    return D.profiles(known_fields(_start_log(spark, folder)))
+
+
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields app-start payloads carry, declared or not, how often, with which JSON types and since when."""
+    return P.field_profile(_start_log(spark, folder, [START_TOPIC, ISO_TOPIC]), EVENT_FIELD_NAMES)
+
+
 # ---------------------------------------------------------------- event loads
 
 
@@ -625,6 +668,12 @@ def cell_store_compaction_with_loads(spark: SparkSession, folder: str) -> DataFr
     return C.merge_loads(_store(spark, folder), writes)
 
 
+def cell_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each window of the wide-column load changes in the table, with old and new values."""
+    writes = C.explode_cells(assign_windows(_messages(spark, folder)), ["window_id", "ordinal"])
+    return C.changes(_store(spark, folder), writes)
+
+
 def load_wide_column(spark: SparkSession, folder: str) -> DataFrame:
     """The wide-column table after loading ``row_feed`` in full windows of 100."""
     return _windowed_load(spark, folder, _messages(spark, folder))

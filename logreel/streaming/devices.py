@@ -1,9 +1,12 @@
-"""Device sessions kept up to date by a continuous job.
+"""Device sessions and profiles kept up to date by continuous jobs.
 
 A batch of starts only concerns the devices in it.  Their sessions are read,
 joined with the new starts and written again under the batch's id, so late
 starts lengthen or join sessions, and a retried batch replaces its own attempt.
 A device's current sessions are those of its latest batch.
+
+Profiles need no reading back: each batch writes what it tells about its devices,
+and reading the table combines these parts, in whatever order they came.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logreel.operators.devices import PAUSE, join_sessions, single_starts
+from logreel.operators.devices import PAUSE, combine_known, join_sessions, profiles, single_starts
 from logreel.sinks.writers import read_if_written, write_batch_folder
 
 SENT_ONCE = ["topic", "partition", "timestamp", "key", "content"]
@@ -50,3 +53,23 @@ def start_sessions(
     once = log_stream.withColumn("content", F.unhex(F.sha2("value", 256))).dropDuplicates(SENT_ONCE)
     writer = once.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def current_profiles(spark: SparkSession, output: str) -> DataFrame | None:
+    """One row per device from all batches so far; None if there are none yet."""
+    written = read_if_written(spark, output)
+    return None if written is None else profiles(combine_known(written.drop("batch")))
+
+
+def start_profiles(log_stream: DataFrame, known: Callable[[DataFrame], DataFrame], output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep each device's last known fields, until stopped.
+
+    ``known`` turns log records into rows of :func:`~logreel.operators.devices.last_known`.
+    Late records, archive copies and retried batches change no newer value.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch_folder(known(batch), output, batch_id)
+
+    writer = log_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()

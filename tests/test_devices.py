@@ -10,6 +10,7 @@ import pytest
 
 from logreel.operators import devices as D
 from logreel.operators import groups as G
+from logreel.operators.percentiles import percentiles
 
 T0 = datetime(2025, 3, 3, 23, 30, tzinfo=timezone.utc)
 
@@ -68,3 +69,37 @@ def test_lag_at_each_commit(spark, monkeypatch, width):
         (4, -1, 6, 1), (10, 6, 9, 2), (12, 9, 9, 0), (199, 100, 12, 0), (-5, 5, 5, 0), (500, 8, 13, 3), (500, 13, 13, 0),
     }
     assert got.count() == 7
+
+
+@pytest.mark.parametrize("width", [1, 7, 100_000])
+def test_percentiles_are_values_that_occur(spark, width):
+    rng = random.Random(3)
+    sizes = {"one": 1, "two": 2, "hundred": 100, None: 101, "same": 50}
+    rows = [(g, 5 if g == "same" else rng.randrange(-40, 60)) for g, n in sizes.items() for _ in range(n)] + [("one", None), ("none", None)]
+    got = percentiles(spark.createDataFrame(rows, "g string, v long"), ["g"], "v", [1, 50, 95, 99, 100], width).collect()
+    want = set()
+    for group in sizes:
+        own = sorted(v for g, v in rows if g == group and v is not None)
+        for p in (1, 50, 95, 99, 100):
+            want.add((group, p, next(v for v in own if sum(x <= v for x in own) * 100 >= p * len(own))))
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_delays_set_wrong_clocks_apart(spark):
+    day = D.MOST_DELAY_MS
+    rows = [(at(0), "4G", d) for d in (10, 20, 30, 40, -1, day, day + 1, None)] + [(at(0), None, -5), (at(40), "4G", 0)]
+    got = D.delivery_delays(spark.createDataFrame(rows, "timestamp timestamp, network string, delay_ms long")).collect()
+    first, second = date(2025, 3, 3), date(2025, 3, 4)
+    assert {tuple(r) for r in got} == {(first, "4G", 8, 3, 30, day, day), (first, None, 1, 1, None, None, None), (second, "4G", 1, 0, 0, 0, 0)}
+
+
+def test_profiles_keep_the_last_known_value_of_each_field(spark):
+    rows = [
+        ("a", at(0), 1, "x", "4G", None), ("a", at(5), 2, None, "", (1.0, 2.0)), ("a", at(5), 1, "y", "5G", None), ("a", at(3), 9, "late", None, (7.0, 7.0)),
+        ("A", at(1), 3, None, None, None), (None, at(1), 4, "z", "4G", None),
+    ]
+    log = spark.createDataFrame(rows, "mid_id string, timestamp timestamp, offset long, os string, network string, place struct<lng: float, lat: float>")
+    parts = [D.last_known(log.where(c), ["os", "network", "place"], ["offset"]) for c in ("offset > 1", "offset < 4", "offset = 2")]
+    got = D.profiles(D.combine_known(parts[0].unionByName(parts[1]).unionByName(parts[2]))).collect()
+    naive = lambda m: at(m).replace(tzinfo=None)
+    assert {tuple(r) for r in got} == {("a", naive(0), naive(5), "y", "", 1.0, 2.0), ("A", naive(1), naive(1), None, None, None, None)}

@@ -19,7 +19,7 @@ from logreel.sources.archive import read_log
 from logreel.streaming import groups as SG
 from logreel.streaming import jobs as SJ
 from logreel.streaming import sources as SS
-from logreel.streaming.devices import current_sessions, start_sessions
+from logreel.streaming.devices import current_profiles, current_sessions, start_profiles, start_sessions
 
 NOW = {"availableNow": True}
 
@@ -124,3 +124,15 @@ def test_sessions_follow_late_starts_across_a_restart(spark, scratch_dir):
         feed(log, source, low, high, name)
         start_sessions(follow(spark, source), lambda batch: Q._app_starts(batch, ["mid_id"], ["timestamp"]), out, checkpoint, trigger=NOW).awaitTermination()
     assert spark_rows(current_sessions(spark, out)) == spark_rows(Q.device_sessions(spark, folder))
+
+
+def test_profiles_ignore_late_records_and_repeats_across_a_restart(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    log = read_log(spark, os.path.join(folder, "start_log.parquet"))
+    source, out, checkpoint = (os.path.join(scratch_dir, d) for d in ("in", "out", "c"))
+    middle, end = halves(log)
+    # Later offsets arrive first, and some records twice.
+    for name, low, high in (("a", middle, end), ("b", 0, middle + 30)):
+        feed(log, source, low, high, name)
+        start_profiles(follow(spark, source), Q.known_fields, out, checkpoint, NOW).awaitTermination()
+    assert spark_rows(current_profiles(spark, out)) == spark_rows(Q.device_profiles(spark, folder))
