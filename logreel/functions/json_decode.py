@@ -232,13 +232,13 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 
 def judge_fields(log: DataFrame, layout: EventLayout, keep: list[str]) -> DataFrame:
-    """Decode each declared field on its own, for payloads that are one JSON object.
+    """Decode each declared field on its own; every payload must be one JSON object.
 
     Returns ``keep``, the typed fields and ``faults``, the names of the faulty
     ones in declared order.  A faulty field is NULL and leaves the others as they
     are.  An absent field is a fault if the layout requires every key.
     """
-    own = log.select(*keep, F.map_from_entries(payload_fields(F.col("value"))).alias("_own")).where("_own IS NOT NULL")
+    own = log.select(*keep, F.map_from_entries(payload_fields(F.col("value"))).alias("_own"))
     texts = own.select(*keep, F.map_keys("_own").alias("_keys"), *[F.try_element_at("_own", F.lit(n)).alias(n) for n in layout.names])
 
     def typed(name: str, kind: str) -> Column:

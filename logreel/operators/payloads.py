@@ -24,11 +24,13 @@ def field_profile(log: DataFrame, declared: list[str]) -> DataFrame:
     shape first, and only shapes are taken apart.
     """
     fields = F.transform(payload_fields(F.col("value")), lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("type")))
-    records = distinct_records(log.select(*RECORD_KEY, "timestamp", F.array_sort(fields).alias("shape")))
+    records = distinct_records(log.select(*RECORD_KEY, "timestamp", F.sort_array(fields).alias("shape")))
     seen = [F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")]
     shapes = records.groupBy("topic", "shape").agg(F.count("*").alias("n"), *seen)
     counts = [F.coalesce(F.sum(F.when(F.col("type") == t, F.col("n"))), F.lit(0)).alias(f"{t}s") for t in JSON_TYPES]
-    profile = shapes.select("topic", "n", "first_seen", "last_seen", F.inline("shape")).groupBy("topic", "field").agg(
+    # A plain inline would have shapes without fields filtered out before the distinct, where each payload is then parsed again.
+    taken_apart = shapes.select("topic", "n", "first_seen", "last_seen", F.inline_outer("shape")).where("field IS NOT NULL")
+    profile = taken_apart.groupBy("topic", "field").agg(
         F.sum("n").alias("records"), *counts, F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
     return profile.withColumn("declared", F.col("field").isin(declared)).select(
