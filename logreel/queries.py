@@ -355,7 +355,8 @@ def delivery_delay_report(spark: SparkSession, folder: str) -> DataFrame:
         etl.accepted(etl.decode_events(log.where(F.col("topic") == t), layout, keep)).where("app_time IS NOT NULL").select(*keep, "network", F.expr(delay).alias("delay_ms"))
         for t, (layout, delay) in delays.items()
     )
-    return D.delivery_delays(epoch.unionByName(iso).distinct())
+    # Written once, since the report reads the delays several times.
+    return D.delivery_delays(materialize(epoch.unionByName(iso).distinct().select("timestamp", "network", "delay_ms")))
 
 
 PROFILE_FIELDS = [n for n in EVENT_FIELD_NAMES if n not in ("mid_id", "gmail", "app_time", "lng", "lat")]
