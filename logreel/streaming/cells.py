@@ -23,6 +23,7 @@ from logreel.schemas import CELL_COLUMNS, RECORD_KEY
 from logreel.sinks.writers import read_if_written, write_batch_folder
 from logreel.sources.archive import non_empty
 from logreel.streaming.windows import CountWindowState, windows_for_batch
+from logreel.streaming.sources import start_with_state_on_disk
 
 
 def start_wide_column_load(messages: DataFrame, output: str, checkpoint: str, n: int = 100, trigger: dict | None = None) -> StreamingQuery:
@@ -41,7 +42,7 @@ def start_wide_column_load(messages: DataFrame, output: str, checkpoint: str, n:
     writer = messages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_with_state_on_disk(messages.sparkSession, writer)
 
 
 def current_cells(spark: SparkSession, output: str, base: DataFrame) -> DataFrame:

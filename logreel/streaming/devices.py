@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logreel.operators.devices import PAUSE, combine_known, join_sessions, profiles, single_starts
 from logreel.sinks.writers import read_if_written, write_batch_folder
+from logreel.streaming.sources import start_with_state_on_disk
 
 SENT_ONCE = ["topic", "partition", "timestamp", "key", "content"]
 
@@ -52,7 +53,7 @@ def start_sessions(
 
     once = log_stream.withColumn("content", F.unhex(F.sha2("value", 256))).dropDuplicates(SENT_ONCE)
     writer = once.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return start_with_state_on_disk(once.sparkSession, writer.trigger(**trigger) if trigger else writer)
 
 
 def current_profiles(spark: SparkSession, output: str) -> DataFrame | None:
@@ -72,4 +73,4 @@ def start_profiles(log_stream: DataFrame, known: Callable[[DataFrame], DataFrame
         write_batch_folder(known(batch), output, batch_id)
 
     writer = log_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return start_with_state_on_disk(log_stream.sparkSession, writer.trigger(**trigger) if trigger else writer)

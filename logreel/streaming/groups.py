@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +25,7 @@ from logreel.functions.json_decode import EventLayout
 from logreel.operators.groups import group_start_positions
 from logreel.plans import etl
 from logreel.sinks.writers import read_if_written
-from logreel.streaming.sources import from_positions, saved_positions, without_copies
+from logreel.streaming.sources import from_positions, saved_positions, start_with_state_on_disk, without_copies
 
 COMMIT_COLUMNS = ["group_id", "topic", "partition", "committed_offset", "commit_time", "metadata"]
 
@@ -75,7 +76,7 @@ def start_group_load(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         place = lambda part: os.path.join(output, part, f"run={run}", f"batch={batch_id}")
-        batch = batch.persist()
+        batch = batch.persist(StorageLevel.DISK_ONLY)
         try:
             etl.sink_rows(spark, batch, layout).write.mode("overwrite").parquet(place("rows"))
             etl.quarantine(batch, layout).write.mode("overwrite").parquet(place("quarantine"))
@@ -94,4 +95,4 @@ def start_group_load(
 
     stream = from_positions(without_copies(log_stream.where(F.col("topic") == topic)), positions)
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return start_with_state_on_disk(stream.sparkSession, writer.trigger(**trigger) if trigger else writer)

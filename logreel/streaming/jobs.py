@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,7 @@ from logreel.operators.seek import filter_end_time
 from logreel.plans import etl
 from logreel.plans.statements import plan_script
 from logreel.sinks.writers import next_offsets, print_rows, publish_to_log, write_batch_folder
-from logreel.streaming.sources import from_positions, positions_at_time, saved_positions, without_copies
+from logreel.streaming.sources import from_positions, positions_at_time, saved_positions, start_with_state_on_disk, without_copies
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -34,7 +35,7 @@ def _start(frame: DataFrame, write: BatchWriter, checkpoint: str, trigger: dict
         writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return start_with_state_on_disk(frame.sparkSession, writer)
 
 
 def start_event_load(
@@ -54,7 +55,7 @@ def start_event_load(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = batch.persist(StorageLevel.DISK_ONLY)
         try:
             write_rows(etl.sink_rows(spark, batch, layout), batch_id)
             if write_rejects is not None:

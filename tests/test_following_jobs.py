@@ -136,3 +136,15 @@ def test_profiles_ignore_late_records_and_repeats_across_a_restart(spark, scratc
         feed(log, source, low, high, name)
         start_profiles(follow(spark, source), Q.known_fields, out, checkpoint, NOW).awaitTermination()
     assert spark_rows(current_profiles(spark, out)) == spark_rows(Q.device_profiles(spark, folder))
+
+
+def test_streams_keep_their_state_on_disk(spark, scratch_dir):
+    source, checkpoint = (os.path.join(scratch_dir, d) for d in ("in", "c"))
+    log = read_log(spark, os.path.join(data_dir("sf0.001"), "start_log.parquet"), [Q.START_TOPIC])
+    feed(log, source, 0, 50, "a")
+    before = spark.conf.get(SS.STATE_STORE, None)
+    job = SJ.start_passthrough(SS.without_copies(follow(spark, source)), lambda rows, i: rows.write.format("noop").mode("overwrite").save(), checkpoint, NOW)
+    job.awaitTermination()
+    state = [s for p in job.recentProgress for s in p["stateOperators"]]
+    assert state and all(any(name.startswith("rocksdb") for name in s["customMetrics"]) for s in state)
+    assert spark.conf.get(SS.STATE_STORE, None) == before
