@@ -35,6 +35,8 @@ from logreel.operators.numbering import DEFAULT_BUCKET_WIDTH, number_rows
 from logreel.operators.publish import assign_offsets, key_partition
 from logreel.operators.windows import arrival_buckets, assign_windows, window_batches, with_arrival
 from logreel.plans import etl
+from logreel.plans.app_starts import ISO_TOPIC, START_TOPIC, known_fields
+from logreel.plans.app_starts import app_starts as _app_starts
 from logreel.plans.bounded import materialize
 from logreel.plans.statements import run_script
 from logreel.schemas import CELL_COLUMNS, EVENT_FIELD_NAMES, LOG_COLUMNS, LOG_SCHEMA, RECORD_KEY, SINK_SCHEMA
@@ -44,8 +46,6 @@ from logreel.streaming.groups import group_commits, loaded, start_group_load
 from logreel.streaming.jobs import start_conversion
 from logreel.streaming.sources import follow_log
 
-START_TOPIC = "app_start"
-ISO_TOPIC = "app_start_v2"
 FEED_TOPIC = "row_feed"
 
 # Fixed job parameters (UTC).
@@ -297,13 +297,6 @@ def publish_events_to_log(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- devices
 
 
-def _app_starts(log: DataFrame, fields: list[str], keep: list[str]) -> DataFrame:
-    """Some fields of the events of both app-start topics, behind the record's columns in ``keep``; copies are still in."""
-    layouts = {START_TOPIC: EPOCH_EVENTS, ISO_TOPIC: ISO_DECLARED_EVENTS}
-    epoch, iso = (etl.accepted(etl.decode_events(log.where(F.col("topic") == t), layout, keep)).select(*keep, *fields) for t, layout in layouts.items())
-    return epoch.unionByName(iso)
-
-
 def _sent_once(spark: SparkSession, folder: str, fields: list[str]) -> DataFrame:
     """App starts without those that the producer sent again: same partition, time, key and payload (by its digest)."""
     log = _start_log(spark, folder).withColumn("content", F.unhex(F.sha2("value", 256)))
@@ -359,16 +352,6 @@ def delivery_delay_report(spark: SparkSession, folder: str) -> DataFrame:
     return D.delivery_delays(materialize(epoch.unionByName(iso).distinct().select("timestamp", "network", "delay_ms")))
 
 
-PROFILE_FIELDS = [n for n in EVENT_FIELD_NAMES if n not in ("mid_id", "gmail", "app_time", "lng", "lat")]
-
-
-def known_fields(log: DataFrame) -> DataFrame:
-    """What app-start records of a log tell about their devices, ready to be combined with other records."""
-    events = _app_starts(log, ["mid_id", *PROFILE_FIELDS, "lng", "lat"], [*RECORD_KEY, "timestamp"])
-    placed = events.withColumn("place", F.when(F.col("lng").isNotNull() & F.col("lat").isNotNull(), F.struct("lng", "lat")))
-    return D.last_known(placed, [*PROFILE_FIELDS, "place"], RECORD_KEY)
-
-
 def device_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per device: when it was seen, and the last known value of each field it reports."""
     return D.profiles(known_fields(_start_log(spark, folder)))
